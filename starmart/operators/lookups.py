@@ -13,12 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(dim)`` if it has at most ``limit`` rows, else ``dim``."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= limit else dim
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (an upper bound for scans, filters
+    and aggregates of files; very large when unknown)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                    byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``F.broadcast(dim)`` when it is proven small, else ``dim``.
+
+    The plan's size estimate settles most cases without running anything;
+    only when it is unknown or large are the rows counted.
+    """
+    if estimated_bytes(dim) <= byte_limit:
+        return F.broadcast(dim)
+    return F.broadcast(dim) if dim.count() <= limit else dim
 
 
 def normalized_dimension(dim: DataFrame, label: str, key: str, norm) -> DataFrame:

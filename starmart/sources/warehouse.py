@@ -63,9 +63,15 @@ class Warehouse:
         return reader.parquet(path)
 
     def ensure(self, spec: TableSpec) -> None:
-        """Create the table empty if it is absent (create-if-not-exists)."""
+        """Create the table empty if it is absent (create-if-not-exists).
+
+        An empty version is a committed folder without data files; readers
+        apply the table's declared schema, so no Spark job is needed.
+        """
         if not self.exists(spec.name):
-            self.write(spec, self.spark.createDataFrame([], spec.schema))
+            existing = self._all_versions(spec.name)
+            nxt = (existing[-1] + 1) if existing else 1
+            fs.touch(self.spark, f"{self.table_dir(spec.name)}/v{nxt:06d}/_SUCCESS")
 
     def write(self, spec: TableSpec | str, df: DataFrame) -> DataFrame:
         """Commit ``df`` as the table's next version and return it re-read.
@@ -74,13 +80,16 @@ class Warehouse:
         read, never overwritten.
         """
         name = spec if isinstance(spec, str) else spec.name
+        schema = None
         if isinstance(spec, TableSpec):
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+            schema = spec.schema
         existing = self._all_versions(name)
         nxt = (existing[-1] + 1) if existing else 1
         path = f"{self.table_dir(name)}/v{nxt:06d}"
+        schema = schema or df.schema
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
