@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from starmart.sources import fs
 from starmart.specs import TableSpec
 
-_VERSION = re.compile(r"^v(\d{6,})$")
+_VERSION = re.compile(r"^v(\d{6,})(?:_b(\d+))?$")
 
 
 class Warehouse:
@@ -29,12 +29,12 @@ class Warehouse:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
+    def _committed(self, name: str) -> list[tuple[int, str]]:
         out = []
         for child in fs.list_children(self.spark, self.table_dir(name)):
             m = _VERSION.match(child)
             if m and fs.exists(self.spark, f"{self.table_dir(name)}/{child}/_SUCCESS"):
-                out.append(int(m.group(1)))
+                out.append((int(m.group(1)), child))
         return sorted(out)
 
     def _all_versions(self, name: str) -> list[int]:
@@ -42,8 +42,20 @@ class Warehouse:
                       if (m := _VERSION.match(c)))
 
     def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return f"{self.table_dir(name)}/v{versions[-1]:06d}" if versions else None
+        versions = self._committed(name)
+        return f"{self.table_dir(name)}/{versions[-1][1]}" if versions else None
+
+    def committed_batch(self, name: str) -> int | None:
+        """The stream micro-batch id recorded with the current version, if any.
+
+        Stream jobs tag each version with the batch that produced it; a batch
+        whose id is not greater was already applied and is skipped on replay.
+        """
+        versions = self._committed(name)
+        if not versions:
+            return None
+        m = _VERSION.match(versions[-1][1])
+        return int(m.group(2)) if m.group(2) is not None else None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -73,7 +85,7 @@ class Warehouse:
             nxt = (existing[-1] + 1) if existing else 1
             fs.touch(self.spark, f"{self.table_dir(spec.name)}/v{nxt:06d}/_SUCCESS")
 
-    def write(self, spec: TableSpec | str, df: DataFrame) -> DataFrame:
+    def write(self, spec: TableSpec | str, df: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Commit ``df`` as the table's next version and return it re-read.
 
         ``df`` may be computed from the current version: that folder is only
@@ -86,7 +98,8 @@ class Warehouse:
             schema = spec.schema
         existing = self._all_versions(name)
         nxt = (existing[-1] + 1) if existing else 1
-        path = f"{self.table_dir(name)}/v{nxt:06d}"
+        tag = "" if batch_id is None else f"_b{batch_id:012d}"
+        path = f"{self.table_dir(name)}/v{nxt:06d}{tag}"
         schema = schema or df.schema
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(schema).parquet(path)
