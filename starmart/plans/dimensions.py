@@ -10,10 +10,9 @@ dimension column are reported, never truncated.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart import specs
@@ -151,22 +150,15 @@ def load_dimensions(wh: Warehouse, flights: DataFrame, customers: DataFrame | No
 
     def commit(spec, stored: DataFrame, rows: DataFrame, replace: bool = False) -> None:
         keys = list(spec.key)
-        new = rows.withColumn("_new", F.lit(True))
         if replace:
-            kept = stored.join(rows.select(*keys), keys, "left_anti")
-            seen = stored.select(*keys).withColumn("_seen", F.lit(True))
-            new = new.drop("_new").join(seen, keys, "left") \
-                .withColumn("_new", F.col("_seen").isNull()).drop("_seen")
+            nxt = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
         else:
-            kept = stored
-        nxt = kept.withColumn("_new", F.lit(False)).unionByName(new.select(*stored.columns, "_new"))
-        # Both counts come from the write itself: one pass, no separate count jobs.
-        obs = Observation(f"load_{spec.name}_{uuid.uuid4().hex[:8]}")
-        observed = nxt.observe(obs, F.count(F.lit(1)).alias("after"),
-                               F.count_if("_new").alias("inserted"))
-        wh.write(spec, observed.drop("_new"))
-        got = obs.get
-        results.append(DimensionResult(spec.name, int(got["inserted"]), int(got["after"])))
+            nxt = stored.unionByName(rows.select(*stored.columns))
+        # Stored keys never disappear, so the inserted rows are the growth of
+        # the table; both counts come from Parquet metadata, not a recount.
+        before = stored.count()
+        after = wh.write(spec, nxt).count()
+        results.append(DimensionResult(spec.name, after - before, after))
 
     if "dim_date" in tables:
         commit(specs.DIM_DATE, wh.read(specs.DIM_DATE), calendar(spark, *calendar_range), replace=True)
