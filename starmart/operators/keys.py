@@ -31,9 +31,12 @@ def assign_dense_keys(df: DataFrame, order: Sequence[str | Column], key_col: str
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    # Without an explicit count the range exchange follows the cluster's
+    # shuffle settings and AQE may merge adjacent ranges, which keeps order.
+    ranged = (df.repartitionByRange(num_partitions, *cols) if num_partitions
+              else df.repartitionByRange(*cols))
+    ranged = ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
     with_pos = ranged.withColumn("_mid", F.monotonically_increasing_id())
     with_pos = with_pos.withColumn("_pid", F.shiftright("_mid", 33)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numeric import SHORT_MAX, SHORT_MIN
 from starmart.functions.text import label_norm
+from starmart.operators.lookups import sized_broadcast
 from starmart.operators.quality import check_foreign_key
 from starmart.plans.sql import norm as sql_norm
 from starmart.sources.tables import Sources
@@ -33,10 +34,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def repeated_keys(table_name: str, df: DataFrame, key: str) -> DataFrame:
     """Key values in more than one row, with how many rows and distinct rows.
 
-    Grouping by every column counts distinct rows (NULLs equal) with partial
-    aggregation; no distinct aggregate or collected group is needed.
+    Repeated keys are found from the key column alone; only their rows are
+    then grouped by every column (NULLs equal) to count distinct versions, so
+    the full table is never shuffled with all its columns.  Both steps are
+    aggregations with map-side combine.
     """
-    rows = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1) \
+        .select(key)
+    candidates = keyed.join(sized_broadcast(repeated), key, "left_semi")
+    rows = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     g = rows.groupBy(key).agg(F.sum("_n").alias("occurrences"),
                               F.count(F.lit(1)).alias("distinct_rows")) \
         .where(F.col("occurrences") > 1)
