@@ -17,9 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.lookups import estimated_bytes
 from starmart.session import checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
+# Inputs whose size estimate is below this are numbered by one ordered window.
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 
 def assign_dense_keys(df: DataFrame, order: Sequence[str | Column], key_col: str,
@@ -28,8 +31,15 @@ def assign_dense_keys(df: DataFrame, order: Sequence[str | Column], key_col: str
 
     ``order`` must be unique per row for the numbering to be reproducible.
     ``start`` is the largest key already handed out (0 for a new table).
+    When Catalyst's size estimate proves the input small, a single ordered
+    window numbers it; otherwise the distributed range path runs.
     """
     spark = df.sparkSession
+    base = start if isinstance(start, Column) else F.lit(int(start))
+    if num_partitions is None and estimated_bytes(df) <= SMALL_INPUT_BYTES:
+        ordered = [F.col(c) if isinstance(c, str) else c for c in order]
+        return df.withColumn(key_col, (base.cast("long") + F.row_number().over(
+            Window.orderBy(*ordered))).cast("long"))
     checkpoint_dir(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     # Without an explicit count the range exchange follows the cluster's
@@ -46,7 +56,6 @@ def assign_dense_keys(df: DataFrame, order: Sequence[str | Column], key_col: str
         "_pid",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    base = start if isinstance(start, Column) else F.lit(int(start))
     keyed = with_pos.join(F.broadcast(offsets), "_pid").withColumn(
         key_col, (base.cast("long") + F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long"))
     return keyed.drop("_mid", "_pid", "_pos", "_offset")

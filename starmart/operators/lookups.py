@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -260,3 +260,12 @@ def test_dense_keys_do_not_depend_on_partitioning(spark, parts):
     got = sorted((r.k, r.key) for r in keyed.collect())
     expected = sorted(zip(sorted(str(i) for i in range(5000)), range(11, 5011)))
     assert got == expected
+
+
+def test_dense_keys_small_and_distributed_paths_agree(spark, monkeypatch):
+    from starmart.operators import keys as k
+    df = spark.range(0, 3000).select((F.col("id") * 7919 % 3000).cast("string").alias("k"))
+    small = sorted(tuple(r) for r in k.assign_dense_keys(df, ["k"], "key", start=5).collect())
+    monkeypatch.setattr(k, "SMALL_INPUT_BYTES", -1)
+    big = sorted(tuple(r) for r in k.assign_dense_keys(df, ["k"], "key", start=5).collect())
+    assert small == big
