@@ -78,7 +78,7 @@ def min_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tolerance: float = 1e-9, unroll: int = 10,
+             damping: float = 0.85, tolerance: float = 1e-8, unroll: int = 10,
              max_iterations: int = 5000) -> DataFrame:
     """(node, rank) for a weighted directed graph.
 
@@ -87,8 +87,10 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     nodes pass their rank to a sink row, which spreads it evenly over all N
     nodes one step later; the fixed point is unchanged, and every step is a
     single join and aggregation over the previous ranks.  Iterates until the
-    largest relative change is below ``tolerance``; ``unroll`` steps share a
-    job before the ranks are checkpointed.
+    largest relative change over ``unroll`` steps is below ``tolerance``; with
+    a contraction rate near the damping factor the remaining error is a small
+    multiple of that change (well under 1e-6 relative for the default).
+    ``unroll`` steps share a job before the ranks are checkpointed.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
