@@ -150,15 +150,16 @@ def load_dimensions(wh: Warehouse, flights: DataFrame, customers: DataFrame | No
 
     def commit(spec, stored: DataFrame, rows: DataFrame, replace: bool = False) -> None:
         keys = list(spec.key)
+        before = stored.count()
         if replace:
             nxt = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+            after = wh.write(spec, nxt).count()
+            inserted = after - before
         else:
-            nxt = stored.unionByName(rows.select(*stored.columns))
-        # Stored keys never disappear, so the inserted rows are the growth of
-        # the table; both counts come from Parquet metadata, not a recount.
-        before = stored.count()
-        after = wh.write(spec, nxt).count()
-        results.append(DimensionResult(spec.name, after - before, after))
+            # Insert-only: only the new members are written, as a delta version.
+            inserted = wh.append(spec, rows.select(*stored.columns)).count()
+            after = before + inserted
+        results.append(DimensionResult(spec.name, inserted, after))
 
     if "dim_date" in tables:
         commit(specs.DIM_DATE, wh.read(specs.DIM_DATE), calendar(spark, *calendar_range), replace=True)

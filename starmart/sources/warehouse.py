@@ -2,9 +2,12 @@
 
 Each table is a folder of numbered versions (``v000001``, ``v000002``...).  A
 write never touches the version it reads from: the next state goes to a new
-version folder, and Spark's ``_SUCCESS`` marker commits it.  Readers take the
-newest committed version, so a job stopped part way leaves the previous state
-visible and a rerun simply writes again.  One writer per table is assumed.
+version folder, and Spark's ``_SUCCESS`` marker commits it.  An append writes
+only new rows as a delta version (``v000003_d``); the table is then the last
+full version plus the deltas after it, read together in one scan.  Readers
+take the newest committed state, so a job stopped part way leaves the
+previous state visible and a rerun simply writes again.  One writer per table
+is assumed.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql import types as T
 from starmart.sources import fs
 from starmart.specs import TableSpec
 
-_VERSION = re.compile(r"^v(\d{6,})(?:_b(\d+))?$")
+MAX_DELTAS = 32
+_VERSION = re.compile(r"^v(\d{6,})(_d)?(?:_b(\d+))?$")
 
 
 class Warehouse:
@@ -42,9 +46,20 @@ class Warehouse:
                       if (m := _VERSION.match(c)))
 
     def current_path(self, name: str) -> str | None:
+        """The newest committed version folder (full or delta)."""
         versions = self._committed(name)
         return f"{self.table_dir(name)}/{versions[-1][1]}" if versions else None
 
+    def current_paths(self, name: str) -> list[str]:
+        """The folders that make up the current state: the newest full version
+        and every delta committed after it, oldest first."""
+        picked: list[str] = []
+        for _, child in reversed(self._committed(name)):
+            picked.append(f"{self.table_dir(name)}/{child}")
+            if not _VERSION.match(child).group(2):
+                break
+        return list(reversed(picked))
+
     def committed_batch(self, name: str) -> int | None:
         """The stream micro-batch id recorded with the current version, if any.
 
@@ -55,7 +70,7 @@ class Warehouse:
         if not versions:
             return None
         m = _VERSION.match(versions[-1][1])
-        return int(m.group(2)) if m.group(2) is not None else None
+        return int(m.group(3)) if m.group(3) is not None else None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -64,15 +79,15 @@ class Warehouse:
         """The committed state of a table; an empty frame if it was never created."""
         name = spec if isinstance(spec, str) else spec.name
         schema = schema or (None if isinstance(spec, str) else spec.schema)
-        path = self.current_path(name)
-        if path is None:
+        paths = self.current_paths(name)
+        if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {name} does not exist in {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     def ensure(self, spec: TableSpec) -> None:
         """Create the table empty if it is absent (create-if-not-exists).
@@ -85,7 +100,20 @@ class Warehouse:
             nxt = (existing[-1] + 1) if existing else 1
             fs.touch(self.spark, f"{self.table_dir(spec.name)}/v{nxt:06d}/_SUCCESS")
 
-    def write(self, spec: TableSpec | str, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(self, spec: TableSpec, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Commit ``df`` as new rows on top of the current state (a delta
+        version) and return the appended rows re-read.
+
+        After MAX_DELTAS deltas the append compacts instead: the current state
+        plus the new rows are written as one full version.
+        """
+        if len(self.current_paths(spec.name)) > MAX_DELTAS:
+            self.write(spec, self.read(spec).unionByName(df.select(*spec.columns)), batch_id)
+            return df
+        return self.write(spec, df, batch_id, delta=True)
+
+    def write(self, spec: TableSpec | str, df: DataFrame, batch_id: int | None = None,
+              delta: bool = False) -> DataFrame:
         """Commit ``df`` as the table's next version and return it re-read.
 
         ``df`` may be computed from the current version: that folder is only
@@ -98,7 +126,7 @@ class Warehouse:
             schema = spec.schema
         existing = self._all_versions(name)
         nxt = (existing[-1] + 1) if existing else 1
-        tag = "" if batch_id is None else f"_b{batch_id:012d}"
+        tag = ("_d" if delta else "") + ("" if batch_id is None else f"_b{batch_id:012d}")
         path = f"{self.table_dir(name)}/v{nxt:06d}{tag}"
         schema = schema or df.schema
         df.write.mode("errorifexists").parquet(path)

@@ -269,3 +269,14 @@ def test_dense_keys_small_and_distributed_paths_agree(spark, monkeypatch):
     monkeypatch.setattr(k, "SMALL_INPUT_BYTES", -1)
     big = sorted(tuple(r) for r in k.assign_dense_keys(df, ["k"], "key", start=5).collect())
     assert small == big
+
+
+def test_appends_stack_and_compact(spark, monkeypatch):
+    from starmart.sources import warehouse as w
+    monkeypatch.setattr(w, "MAX_DELTAS", 2)
+    wh = fresh_warehouse(spark, "edge-appends")
+    wh.ensure(specs.DIM_CABIN)
+    for i in range(1, 6):
+        wh.append(specs.DIM_CABIN, spark.createDataFrame([(i, f"L{i}")], specs.DIM_CABIN.schema))
+        assert len(wh.current_paths("dim_cabin")) <= 3
+    assert sorted(r.cabin_key for r in wh.read(specs.DIM_CABIN).collect()) == [1, 2, 3, 4, 5]
