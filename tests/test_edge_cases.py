@@ -250,6 +250,7 @@ def test_duplicate_route_text_fails_without_writing(spark):
     with pytest.raises(sm.DuplicateRouteLabel):
         sm.load_route_stats(wh, f)
     assert wh.read(specs.ROUTE_STATS).count() == 0
+    assert not wh.exists("route_stats_rejects")
 
 
 @pytest.mark.parametrize("parts", [1, 3, 7])
