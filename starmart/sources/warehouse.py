@@ -33,13 +33,14 @@ class Warehouse:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _committed(self, name: str) -> list[tuple[int, str]]:
-        out = []
-        for child in fs.list_children(self.spark, self.table_dir(name)):
-            m = _VERSION.match(child)
-            if m and fs.exists(self.spark, f"{self.table_dir(name)}/{child}/_SUCCESS"):
-                out.append((int(m.group(1)), child))
-        return sorted(out)
+    def _newest_first(self, name: str):
+        """Committed versions from the newest back, checking each folder's
+        commit marker only as far as the caller reads."""
+        found = sorted(((int(m.group(1)), c) for c in fs.list_children(self.spark, self.table_dir(name))
+                        if (m := _VERSION.match(c))), reverse=True)
+        for number, child in found:
+            if fs.exists(self.spark, f"{self.table_dir(name)}/{child}/_SUCCESS"):
+                yield number, child
 
     def _all_versions(self, name: str) -> list[int]:
         return sorted(int(m.group(1)) for c in fs.list_children(self.spark, self.table_dir(name))
@@ -47,14 +48,14 @@ class Warehouse:
 
     def current_path(self, name: str) -> str | None:
         """The newest committed version folder (full or delta)."""
-        versions = self._committed(name)
-        return f"{self.table_dir(name)}/{versions[-1][1]}" if versions else None
+        newest = next(self._newest_first(name), None)
+        return f"{self.table_dir(name)}/{newest[1]}" if newest else None
 
     def current_paths(self, name: str) -> list[str]:
         """The folders that make up the current state: the newest full version
         and every delta committed after it, oldest first."""
         picked: list[str] = []
-        for _, child in reversed(self._committed(name)):
+        for _, child in self._newest_first(name):
             picked.append(f"{self.table_dir(name)}/{child}")
             if not _VERSION.match(child).group(2):
                 break
@@ -66,10 +67,10 @@ class Warehouse:
         Stream jobs tag each version with the batch that produced it; a batch
         whose id is not greater was already applied and is skipped on replay.
         """
-        versions = self._committed(name)
-        if not versions:
+        newest = next(self._newest_first(name), None)
+        if newest is None:
             return None
-        m = _VERSION.match(versions[-1][1])
+        m = _VERSION.match(newest[1])
         return int(m.group(3)) if m.group(3) is not None else None
 
     def exists(self, name: str) -> bool:
