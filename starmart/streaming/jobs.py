@@ -32,6 +32,12 @@ from starmart.streaming.runner import already_applied, parquet_stream, run_avail
 LATE_AFTER_HOURS = 48
 
 
+def drain(batch: DataFrame) -> None:
+    """Run a replayed micro-batch to the end without writing it anywhere, so
+    a stateful aggregation commits its state for that batch."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def _merge_by_key(stored: DataFrame, batch: DataFrame, keys: list[str], combine) -> DataFrame:
     """Stored rows whose key is not in the batch, plus ``combine`` over the
     stored and batch rows of the batch's keys (NULL keys compare equal)."""
@@ -85,28 +91,22 @@ def on_time() -> F.Column:
     return F.col("delay_date").isNotNull() & (F.col("reported_at") <= limit)
 
 
-def merge_delay_day(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    batch = batch.persist()
-    try:
-        if not already_applied(wh, LATE_REPORTS.name, batch_id):
-            late = batch.where(~on_time())
-            wh.write(LATE_REPORTS, insert_missing(wh.read(LATE_REPORTS), late, ["delay_id"]), batch_id)
-        if already_applied(wh, DAY_FLIGHT.name, batch_id):
-            return
-        part = batch.where(on_time()).groupBy("delay_date", "flight_id").agg(
-            F.count(F.lit(1)).alias("reports"),
-            F.sum(F.col("delay_minutes").cast("long")).alias("minutes"),
-            F.count("delay_minutes").alias("with_minutes"))
+def append_late(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Add late reports to the side table (keyed by delay_id, so a replay adds nothing)."""
+    if already_applied(wh, LATE_REPORTS.name, batch_id):
+        return
+    wh.write(LATE_REPORTS, insert_missing(wh.read(LATE_REPORTS), batch, ["delay_id"]), batch_id)
 
-        def combine(old, new):
-            both = old.unionByName(new)
-            return both.groupBy("delay_date", "flight_id").agg(
-                F.sum("reports").alias("reports"), F.sum("minutes").alias("minutes"),
-                F.sum("with_minutes").alias("with_minutes"))
-        wh.write(DAY_FLIGHT, _merge_by_key(wh.read(DAY_FLIGHT), part,
-                                           ["delay_date", "flight_id"], combine), batch_id)
-    finally:
-        batch.unpersist()
+
+def upsert_day_flight(wh: Warehouse, updated: DataFrame, batch_id: int) -> None:
+    """Replace the running (delay_date, flight_id) totals the aggregation
+    updated in this micro-batch; NULL flight_ids are one key."""
+    if already_applied(wh, DAY_FLIGHT.name, batch_id):
+        drain(updated)
+        return
+    nxt = _merge_by_key(wh.read(DAY_FLIGHT), updated.select(*DAY_FLIGHT.columns),
+                        ["delay_date", "flight_id"], lambda old, new: new)
+    wh.write(DAY_FLIGHT, nxt, batch_id)
 
 
 def daily_totals(day_flight: DataFrame) -> DataFrame:
@@ -122,8 +122,19 @@ def daily_totals(day_flight: DataFrame) -> DataFrame:
 
 def stream_delay_days(wh: Warehouse, source: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Two queries over one source: late reports go to a side table; on-time
+    reports feed a stateful aggregation per (delay_date, flight_id) whose
+    updated rows are upserted each micro-batch.  Daily totals are read from
+    those rows, so distinct flights per day stay exact."""
     stream = parquet_stream(wh.spark, source, specs.DELAYS.schema, max_files_per_trigger)
-    run_available(stream, checkpoint, lambda b, i: merge_delay_day(wh, b, i))
+    run_available(stream.where(~on_time()), f"{checkpoint}/late",
+                  lambda b, i: append_late(wh, b, i))
+    totals = stream.where(on_time()).groupBy("delay_date", "flight_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.sum(F.col("delay_minutes").cast("long")).alias("minutes"),
+        F.count("delay_minutes").alias("with_minutes"))
+    run_available(totals, f"{checkpoint}/totals", lambda b, i: upsert_day_flight(wh, b, i),
+                  output_mode="update")
     return daily_totals(wh.read(DAY_FLIGHT))
 
 
@@ -142,27 +153,27 @@ FLIGHT_COUNTS = TableSpec("flight_booking_counts", _schema(
     ("first_booked_on", T.DateType()), ("last_booked_on", T.DateType())), ("flight_id",))
 
 
-def merge_booking_counts(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def upsert_booking_counts(wh: Warehouse, updated: DataFrame, batch_id: int) -> None:
+    """Replace the per-flight running counts the aggregation updated."""
     if already_applied(wh, FLIGHT_COUNTS.name, batch_id):
+        drain(updated)
         return
-    part = non_null(batch, "flight_id").groupBy("flight_id").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.count_if(has_status("status", "EMITIDA")).alias("issued"),
-        F.min("booked_on").alias("first_booked_on"), F.max("booked_on").alias("last_booked_on"))
-
-    def combine(old, new):
-        return old.unionByName(new).groupBy("flight_id").agg(
-            F.sum("bookings").alias("bookings"), F.sum("issued").alias("issued"),
-            F.min("first_booked_on").alias("first_booked_on"),
-            F.max("last_booked_on").alias("last_booked_on"))
-    wh.write(FLIGHT_COUNTS, _merge_by_key(wh.read(FLIGHT_COUNTS), part, ["flight_id"], combine),
-             batch_id)
+    nxt = _merge_by_key(wh.read(FLIGHT_COUNTS), updated.select(*FLIGHT_COUNTS.columns),
+                        ["flight_id"], lambda old, new: new)
+    wh.write(FLIGHT_COUNTS, nxt, batch_id)
 
 
 def stream_booking_counts(wh: Warehouse, source: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stateful streaming aggregation per flight_id (state kept in the
+    checkpoint); each micro-batch upserts the flights it updated."""
     stream = parquet_stream(wh.spark, source, specs.BOOKINGS.schema, max_files_per_trigger)
-    run_available(stream, checkpoint, lambda b, i: merge_booking_counts(wh, b, i))
+    counts = non_null(stream, "flight_id").groupBy("flight_id").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if(has_status("status", "EMITIDA")).alias("issued"),
+        F.min("booked_on").alias("first_booked_on"), F.max("booked_on").alias("last_booked_on"))
+    run_available(counts, checkpoint, lambda b, i: upsert_booking_counts(wh, b, i),
+                  output_mode="update")
     return wh.read(FLIGHT_COUNTS)
 
 

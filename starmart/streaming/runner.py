@@ -31,11 +31,13 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def run_available(stream: DataFrame, checkpoint: str,
-                  handler: Callable[[DataFrame, int], None], name: str | None = None) -> None:
-    """Process everything available now, then stop; progress is kept in
-    ``checkpoint`` so a later run continues where this one ended."""
+                  handler: Callable[[DataFrame, int], None], name: str | None = None,
+                  output_mode: str = "append") -> None:
+    """Process everything available now, then stop; progress (and the state
+    of a streaming aggregation) is kept in ``checkpoint`` so a later run
+    continues where this one ended."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True)
+        .outputMode(output_mode).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()

@@ -38,8 +38,8 @@ def _split(spark, source_dir, table, parts, out):
 RESTARTS = {
     "flights_latest": ("flight_updates", jobs.stream_latest_flights, jobs.merge_latest,
                        jobs.LATEST_FLIGHTS_SQL),
-    "delay_days": ("delays", jobs.stream_delay_days, jobs.merge_delay_day, jobs.DELAY_DAYS_SQL),
-    "booking_counts": ("bookings", jobs.stream_booking_counts, jobs.merge_booking_counts,
+    "delay_days": ("delays", jobs.stream_delay_days, jobs.upsert_day_flight, jobs.DELAY_DAYS_SQL),
+    "booking_counts": ("bookings", jobs.stream_booking_counts, jobs.upsert_booking_counts,
                        jobs.BOOKING_COUNTS_SQL),
     "customer_summary": ("customer_activity", jobs.stream_customer_summary, jobs.merge_summary,
                          CUSTOMER_SUMMARY_SQL),
@@ -74,8 +74,11 @@ def test_stream_restart_after_stop(spark, data_root, tmp_path, monkeypatch, name
 def test_replayed_batch_changes_nothing(spark, data_root):
     odd = f"{data_root}/odd"
     wh = fresh_warehouse(spark, "replay")
-    batch = read_source(spark, odd, "bookings")
-    jobs.merge_booking_counts(wh, batch, 0)
-    first = wh.read(jobs.FLIGHT_COUNTS).collect()
-    jobs.merge_booking_counts(wh, batch, 0)
-    assert sorted(wh.read(jobs.FLIGHT_COUNTS).collect()) == sorted(first)
+    batch = read_source(spark, odd, "flight_updates")
+    jobs.merge_latest(wh, batch, 0)
+    first = sorted(wh.read(jobs.KEPT_FLIGHTS).collect())
+    path = wh.current_path(jobs.KEPT_FLIGHTS.name)
+    jobs.merge_latest(wh, batch, 0)
+    assert wh.current_path(jobs.KEPT_FLIGHTS.name) == path
+    jobs.merge_latest(wh, batch, 1)
+    assert sorted(wh.read(jobs.KEPT_FLIGHTS).collect()) == first
