@@ -82,3 +82,26 @@ def test_replayed_batch_changes_nothing(spark, data_root):
     assert wh.current_path(jobs.KEPT_FLIGHTS.name) == path
     jobs.merge_latest(wh, batch, 1)
     assert sorted(wh.read(jobs.KEPT_FLIGHTS).collect()) == first
+
+
+def test_fact_stream_restart_after_stop(spark, data_root, tmp_path, monkeypatch):
+    odd = f"{data_root}/odd"
+    src = _split(spark, odd, "delays", 5, str(tmp_path / "delays"))
+    flights = read_source(spark, odd, "flights")
+    wh = fresh_warehouse(spark, "restart-fact")
+    ckpt = f"{wh.root}/_checkpoints/fact"
+    merge = jobs.merge_fact_delays
+    calls = {"n": 0}
+
+    def failing(w, f, b, i):
+        calls["n"] += 1
+        merge(w, f, b, i)
+        if calls["n"] == 2:
+            raise Stop()
+
+    monkeypatch.setattr(jobs, "merge_fact_delays", failing)
+    with pytest.raises(Exception):
+        jobs.stream_fact_delays(wh, flights, src, ckpt, max_files_per_trigger=1)
+    monkeypatch.setattr(jobs, "merge_fact_delays", merge)
+    out = jobs.stream_fact_delays(wh, flights, src, ckpt, max_files_per_trigger=1)
+    assert_same(out, FACT_SQL, odd)
