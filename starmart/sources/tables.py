@@ -32,3 +32,14 @@ class Sources:
         if name in SOURCES:
             return read_source(self.spark, self.source_dir, name)
         raise AttributeError(name)
+
+
+def register_views(spark: SparkSession, source_dir: str, prefix: str = "") -> list[str]:
+    """Register every operational table as a temporary view (``prefix`` +
+    name) so it can be queried with ``spark.sql``; returns the view names."""
+    names = []
+    for name in SOURCES:
+        view = f"{prefix}{name}"
+        read_source(spark, source_dir, name).createOrReplaceTempView(view)
+        names.append(view)
+    return names
