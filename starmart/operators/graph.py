@@ -113,19 +113,22 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     rank = _cut(states.select("node", "is_sink",
                               F.when(F.col("is_sink"), F.lit(0.0)).otherwise(F.lit(1.0 / n)).alias("rank")))
     base = (1.0 - damping) / n
+    zeros = states.withColumn("_in", F.lit(0.0))
     done = 0
     while done < max_iterations:
         prev = rank
         for _ in range(unroll):
             flow = rank.select(F.col("node").alias("a"), F.col("is_sink").alias("a_sink"), "rank") \
                 .join(trans, ["a", "a_sink"]) \
-                .groupBy(F.col("b").alias("node"), F.col("b_sink").alias("is_sink")) \
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-            inflow = F.coalesce(F.col("_in"), F.lit(0.0))
-            rank = states.join(flow, ["node", "is_sink"], "left").select(
+                .select(F.col("b").alias("node"), F.col("b_sink").alias("is_sink"),
+                        (F.col("rank") * F.col("p")).alias("_in"))
+            # A zero row per node keeps nodes without in-links in the result,
+            # so one aggregation yields every node's next rank.
+            inflow = flow.unionByName(zeros).groupBy("node", "is_sink").agg(F.sum("_in").alias("_in"))
+            rank = inflow.select(
                 "node", "is_sink",
-                F.when(F.col("is_sink"), inflow).otherwise(F.lit(base) + F.lit(damping) * inflow)
-                .alias("rank"))
+                F.when(F.col("is_sink"), F.col("_in"))
+                .otherwise(F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
         rank = _cut(rank)
         done += unroll
         delta = rank.where(~F.col("is_sink")).join(
