@@ -36,7 +36,3 @@ def fits_short(c: str | Column) -> Column:
     v = _col(c)
     return v.isNull() | v.between(SHORT_MIN, SHORT_MAX)
 
-
-def sum_or_null(c: str | Column) -> Column:
-    """Sum as a long, skipping NULLs; NULL when every value is NULL."""
-    return F.sum(_col(c).cast("long"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numeric import SHORT_MAX, SHORT_MIN
 from starmart.functions.text import label_norm
 from starmart.operators.lookups import sized_broadcast
-from starmart.operators.quality import check_foreign_key
+from starmart.operators.quality import check_foreign_key, check_not_null
 from starmart.plans.sql import norm as sql_norm
 from starmart.sources.tables import Sources
 
@@ -62,16 +62,12 @@ def duplicate_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def required_nulls(sources: Sources) -> DataFrame:
+    """One row per required column with its NULL count, one pass per table."""
     frames = []
     for table in dict.fromkeys(t for t, _ in REQUIRED_COLUMNS):
         cols = [c for t, c in REQUIRED_COLUMNS if t == table]
-        df = getattr(sources, table)
-        agg = df.agg(F.count(F.lit(1)).alias("total_rows"),
-                     *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in cols])
-        stack = ", ".join(f"'{c}', `_null_{c}`" for c in cols)
-        frames.append(agg.selectExpr(f"'{table}' AS table_name",
-                                     f"stack({len(cols)}, {stack}) AS (column_name, null_rows)",
-                                     "total_rows"))
+        frames.append(check_not_null(getattr(sources, table), cols)
+                      .select(F.lit(table).alias("table_name"), "*"))
     return _union(frames).select("table_name", "column_name", F.col("null_rows").cast("long"),
                                  F.col("total_rows").cast("long"))
 
