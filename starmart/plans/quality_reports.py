@@ -9,10 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numeric import SHORT_MAX, SHORT_MIN
 from starmart.functions.text import label_norm
 from starmart.operators.lookups import sized_broadcast
-from starmart.operators.quality import check_foreign_key, check_not_null
+from starmart.operators.quality import check_foreign_key, check_not_null, out_of_short, too_long
 from starmart.plans.sql import norm as sql_norm
 from starmart.sources.tables import Sources
 
@@ -107,24 +106,16 @@ def _failing_values(df: DataFrame, table: str, row_id: str,
                            F.col("_v.column_name"), F.col("_v.value"))
 
 
-def _longer(col: str, n: int) -> Column:
-    return F.coalesce(F.length(col) > n, F.lit(False))
-
-
-def _outside_short(col: str) -> Column:
-    return F.coalesce((F.col(col) < SHORT_MIN) | (F.col(col) > SHORT_MAX), F.lit(False))
-
-
 def oversize_values(sources: Sources) -> DataFrame:
     f = _failing_values(sources.flights, "flights", "flight_id", [
-        ("origin", _longer("origin", 5)), ("destination", _longer("destination", 5)),
-        ("cabin", _longer("cabin", 20)), ("status", _longer("status", 20)),
-        ("capacity", _outside_short("capacity")), ("occupied", _outside_short("occupied"))])
+        ("origin", too_long("origin", 5)), ("destination", too_long("destination", 5)),
+        ("cabin", too_long("cabin", 20)), ("status", too_long("status", 20)),
+        ("capacity", out_of_short("capacity")), ("occupied", out_of_short("occupied"))])
     d = _failing_values(sources.delays, "delays", "delay_id",
-                        [("delay_minutes", _outside_short("delay_minutes"))])
+                        [("delay_minutes", out_of_short("delay_minutes"))])
     c = _failing_values(sources.customers, "customers", "customer_id", [
-        ("name", _longer("name", 100)), ("country", _longer("country", 50)),
-        ("tier", _longer("tier", 20))])
+        ("name", too_long("name", 100)), ("country", too_long("country", 50)),
+        ("tier", too_long("tier", 20))])
     return _union([f, d, c])
 
 
