@@ -22,6 +22,7 @@ from starmart.operators.keys import assign_dense_keys, max_key
 from starmart.operators.loads import replace_by_key
 from starmart.operators.quality import too_long
 from starmart.plans.common import CALENDAR_END, CALENDAR_START, fresh_warehouse, non_null
+from starmart.plans.flight_loads import REPLACE_SQL as NEXT_STATE_SQL
 from starmart.plans.flight_loads import latest_updates
 from starmart.sources.tables import Sources
 from starmart.sources.warehouse import Warehouse
@@ -320,3 +321,56 @@ FROM flights
 WHERE coalesce(length(origin) <= 5, true) AND coalesce(length(destination) <= 5, true)
   AND coalesce(length(cabin) <= 20, true)
 """
+
+
+ROUTE_EXTEND_SQL = f"""
+WITH nxt AS ({NEXT_STATE_SQL}),
+first AS (
+  SELECT origin, destination, row_number() OVER (ORDER BY min(flight_id)) AS route_key
+  FROM flights
+  WHERE origin IS NOT NULL AND destination IS NOT NULL AND length(origin) <= 5 AND length(destination) <= 5
+  GROUP BY origin, destination),
+added AS (
+  SELECT n.origin, n.destination,
+         (SELECT coalesce(max(route_key), 0) FROM first)
+           + row_number() OVER (ORDER BY min(n.flight_id)) AS route_key
+  FROM nxt n
+  WHERE n.origin IS NOT NULL AND n.destination IS NOT NULL AND length(n.origin) <= 5
+    AND length(n.destination) <= 5
+    AND NOT EXISTS (SELECT 1 FROM first f WHERE f.origin = n.origin AND f.destination = n.destination)
+  GROUP BY n.origin, n.destination)
+SELECT route_key, origin, destination, CAST(NULL AS VARCHAR) AS origin_region,
+       CAST(NULL AS VARCHAR) AS destination_region, CAST(NULL AS INTEGER) AS distance_km
+FROM (SELECT * FROM first UNION ALL SELECT * FROM added)
+"""
+
+_FLIGHT_FITS = ("coalesce(length(origin) <= 5, true) AND coalesce(length(destination) <= 5, true) "
+                "AND coalesce(length(cabin) <= 20, true)")
+
+FLIGHT_EXTEND_SQL = f"""
+WITH nxt AS ({NEXT_STATE_SQL}),
+first AS (
+  SELECT row_number() OVER (ORDER BY flight_id) AS flight_key, flight_id, origin, destination, cabin
+  FROM flights WHERE {_FLIGHT_FITS}),
+added AS (
+  SELECT (SELECT coalesce(max(flight_key), 0) FROM first) + row_number() OVER (ORDER BY flight_id)
+           AS flight_key, flight_id, origin, destination, cabin
+  FROM nxt n WHERE {_FLIGHT_FITS}
+    AND NOT EXISTS (SELECT 1 FROM first f WHERE f.flight_id = n.flight_id))
+SELECT * FROM first UNION ALL SELECT * FROM added
+"""
+
+
+def _label_extend_sql(col: str) -> str:
+    return f"""
+  SELECT '{col}' AS dimension, CAST(k AS TINYINT) AS label_key, label FROM (
+    SELECT row_number() OVER (ORDER BY label) AS k, label
+    FROM (SELECT DISTINCT {col} AS label FROM flights WHERE {col} IS NOT NULL)
+    UNION ALL
+    SELECT (SELECT count(DISTINCT {col}) FROM flights) + row_number() OVER (ORDER BY label), label
+    FROM (SELECT DISTINCT {col} AS label FROM nxt WHERE {col} IS NOT NULL
+          EXCEPT SELECT DISTINCT {col} FROM flights WHERE {col} IS NOT NULL))"""
+
+
+LABEL_EXTEND_SQL = (f"WITH nxt AS ({NEXT_STATE_SQL})" + _label_extend_sql("cabin")
+                    + "\nUNION ALL" + _label_extend_sql("status"))
