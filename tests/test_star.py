@@ -16,6 +16,7 @@ CASES = [
     (fc.fact_load_audit, fc.AUDIT_SQL),
     (fc.occupancy_by_weekday, fc.WEEKDAY_OCCUPANCY_SQL),
     (fc.delay_minutes_by_route_month, fc.ROUTE_MONTH_DELAYS_SQL),
+    (fc.fact_flight_reload, fc.RELOAD_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
