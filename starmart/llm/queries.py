@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.language import identify, train
+from starmart.llm.private import pseudonymize
 from starmart.llm.quality import filter_quality
+from starmart.llm.secrets import BASE, find_secrets, span_text
 from starmart.llm.tokens import tokenize
 from starmart.llm.toxicity import fit, score
 from starmart.session import checkpoint_dir
@@ -51,3 +53,19 @@ def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit(docs.select("doc_id", "text").join(learned, "doc_id"))
     return score(docs.select("doc_id", held_out.alias("held_out"), "text"), model) \
         .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def linked_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials per document: counts and digest of the strong ones, and all spans."""
+    found = find_secrets(_table(spark, source_dir, "documents"))
+    strong = F.filter("found", lambda f: f["strong"])
+    kinds = F.transform(strong, lambda f: f["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(BASE)]
+    return found.select("doc_id", *counts, F.sha2(span_text(strong), 256).alias("base_sha256"),
+                        span_text(F.col("found")).alias("spans"))
+
+
+def surrogate_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text with personal data replaced by surrogates."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return pseudonymize(docs, key="documents").select("doc_id", "n_entities", "text")
