@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.contamination import find_contamination
 from starmart.llm.language import identify, train
+from starmart.llm.passages import remove_repeated_passages
 from starmart.llm.private import pseudonymize
 from starmart.llm.quality import filter_quality
 from starmart.llm.secrets import BASE, find_secrets, span_text
+from starmart.llm.suffixes import remove_repeated_bytes
 from starmart.llm.tokens import tokenize
 from starmart.llm.toxicity import fit, score
 from starmart.session import checkpoint_dir
@@ -69,3 +72,20 @@ def surrogate_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text with personal data replaced by surrogates."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return pseudonymize(docs, key="documents").select("doc_id", "n_entities", "text")
+
+
+def benchmark_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the item and how much of it."""
+    return find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words left per document once passages of earlier documents are removed."""
+    kept = remove_repeated_passages(_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes left per document once strings that occur earlier are removed."""
+    kept = remove_repeated_bytes(_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
