@@ -11,6 +11,7 @@ from starmart.llm.passages import remove_repeated_passages
 from starmart.llm.private import pseudonymize
 from starmart.llm.quality import filter_quality
 from starmart.llm.secrets import BASE, find_secrets, span_text
+from starmart.llm.similarity import near_duplicates
 from starmart.llm.suffixes import remove_repeated_bytes
 from starmart.llm.tokens import tokenize
 from starmart.llm.toxicity import fit, score
@@ -89,3 +90,8 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes left per document once strings that occur earlier are removed."""
     kept = remove_repeated_bytes(_table(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents linked by 90 % of their three-word shingles."""
+    return near_duplicates(_table(spark, source_dir, "documents"), size=3, percent=90)
