@@ -29,7 +29,9 @@ SLOT_BITS = 18
 SLOT_PARTS = 64
 MAX_MATCHES = 4
 #: Central members that each class is compared with, per round, before all remaining pairs.
-ROUNDS = (1, 4, 4, 4)
+ROUNDS = (1, 4)
+#: Up to so many pairs, their ids (16 MB at most) are broadcast to the texts.
+BROADCAST_PAIRS = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -107,12 +109,12 @@ def prefixes(keys: np.ndarray, bounds: np.ndarray, frequency: np.ndarray, percen
     n = np.diff(bounds)
     common = frequency[_slots(keys)]
     order = np.lexsort((keys, common, np.repeat(np.arange(len(n)), n)))
-    cost = np.concatenate(([0.0], np.cumsum(common[order] + 0.01)))
+    cost = np.concatenate(([0.0], np.cumsum(common[order] + 1)))
     shortest = n - -(-percent * n // 100)
     best, matches = np.full(len(n), np.inf), np.ones(len(n), np.int64)
     for m in range(1, MAX_MATCHES + 1):
         length = shortest + m
-        candidates = np.where(length <= n, (cost[np.minimum(bounds[:-1] + length, bounds[1:])] - cost[bounds[:-1]]) / m, np.inf)
+        candidates = np.where(length <= n, (cost[np.minimum(bounds[:-1] + length, bounds[1:])] - cost[bounds[:-1]]) / m**2, np.inf)
         better = candidates < best
         best, matches = np.where(better, candidates, best), np.where(better, m, matches)
     return order[spread(bounds[:-1], np.minimum(shortest + matches, n))], matches
@@ -180,8 +182,14 @@ def _with_sets(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(run, "id bigint, set binary")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (x, y) whose sets are similar enough, by exact intersection."""
+def _similar(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (x, y) whose sets are similar enough, by exact intersection.
+
+    The ids of few pairs are broadcast, so only their texts leave the scan.
+    """
+    ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
+    ids = F.broadcast(ids) if pairs.count() <= BROADCAST_PAIRS else ids
+    sets = _with_sets(rows.join(ids, "id"), size).checkpoint()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,10 +229,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     tokens = _shared_prefixes(rows.where(F.col("id").isNotNull()), _frequencies(summaries), size, percent, buckets)
     postings = tokens.join(classes.select("a", "n", "id"), "a").select("token", "id", "m", "n").checkpoint()
-    members = postings.groupBy("id").agg(F.count("*").alias("weight"))
-    sets = _with_sets(rows.join(members.select("id").hint("shuffle_hash"), "id").dropDuplicates(["id"]), size).checkpoint()
+    # Whoever shares fewer tokens than any of its partners asks for has no candidate.
+    asked = postings.groupBy("token").agg(F.min("m").alias("least"))
+    members = postings.join(asked, "token").groupBy("id").agg(F.count("*").alias("weight"), F.min("least").alias("least")) \
+        .where("weight >= least").select("id", "weight").checkpoint()
+    postings = postings.join(members.select("id"), "id").checkpoint()
     labels = members.select(F.col("id").alias("node"), F.col("id").alias("component"), "weight")
-    links = spark.createDataFrame([], "x bigint, y bigint")
+    links = tested = spark.createDataFrame([], "x bigint, y bigint")
 
     for number, leaders in enumerate((*ROUNDS, 0)):
         placed = postings.join(labels.withColumnRenamed("node", "id"), "id")
@@ -245,8 +256,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                              & (100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny"))) \
                 .select(F.col("idx").alias("x"), F.col("idy").alias("y"), "mx", "my", "nx", "ny")
             found = _promising(pairs, percent).select("x", "y")
-        new = _similar(found, sets, percent).checkpoint()
-        if leaders and new.isEmpty():
+        found = found.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct() \
+            .join(tested, ["x", "y"], "left_anti").checkpoint()
+        tested = tested.unionByName(found)
+        new = _similar(found, rows, size, percent).checkpoint()
+        if new.isEmpty():
             continue
         links = links.unionByName(new)
         grouped = connected_components(links, "x", "y")
