@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import BYTE_VALUES, RangeHash, Words, chunks, mix, repeated, spread, window_starts
 
-FLUSH_ENTRIES = 1 << 21
-FLUSH_BYTES = 1 << 25
+FLUSH_ENTRIES = 1 << 20
+FLUSH_BYTES = 1 << 22
 
 
 @dataclass
