@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,8 +193,8 @@ def _repeated_spans(marked: DataFrame, buckets: int, width: int, gram: int, word
         held: list[Passages] = []
         total = 0
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            marks = [np.frombuffer(b"".join(m), np.int32) for m in batch.column(2).to_pylist()]
+            ids = pc.fill_null(batch.column(0), 0).to_numpy()
+            marks = [np.frombuffer(b"".join(m or ()), np.int32) for m in batch.column(2).to_pylist()]
             for first, end, data, offsets in chunks(batch.column(1)):
                 values, bounds, begins, ends = _units(data, offsets, words)
                 starts, places, hashes = _grams(values, bounds, width, gram)
@@ -256,7 +257,9 @@ def with_repeats(docs: DataFrame, doc_id: str, text: str, width: int, gram: int,
     rows = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
     known = rows.where(F.col("id").isNotNull())
     marks = _shared_grams(known, buckets, width, gram, words)
-    marked = rows.join(marks.hint("shuffle_hash"), "id").select("id", "text", "marks")
+    # Both joins are outer ones, so they share one exchange of the texts.
+    marked = rows.join(marks.hint("shuffle_hash"), "id", "left") \
+        .select("id", F.when(F.col("marks").isNotNull(), F.col("text")).alias("text"), "marks")
     spans = _repeated_spans(marked, buckets, width, gram, words, within, method)
     return rows.join(spans.hint("shuffle_hash"), "id", "left")
 
