@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starmart.llm.arrays import RangeHash, Words, chunks, window_starts
 
@@ -149,7 +150,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
             rare = sorted(own.tolist(), key=lambda s: (counts.get(s, 0), s))
             for seed in rare[:(len(rare) + 1) // 2]:
                 items_of.setdefault(seed, []).append(i)
-        results.append(_score(passages, types, spark.sparkContext.broadcast(([r[0] for r in rows], words, items_of)), min_score))
+        results.append(_score(passages, types, to_arrow_type(items.schema[item_id].dataType), spark.sparkContext.broadcast(([r[0] for r in rows], words, items_of)), min_score))
     if not results:
         return spark.createDataFrame([], f"`{doc_id}` {types[0]}, `{item_id}` {types[1]}, score double")
     union = results[0]
@@ -159,7 +160,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
         .select(F.col("id").alias(doc_id), F.col("item").alias(item_id), "score")
 
 
-def _score(passages: DataFrame, types: tuple[str, str], shared, min_score: float) -> DataFrame:
+def _score(passages: DataFrame, types: tuple[str, str], item_type: pa.DataType, shared, min_score: float) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words, items_of = shared.value
         rare = np.sort(np.array(list(items_of), np.int64))
@@ -177,7 +178,6 @@ def _score(passages: DataFrame, types: tuple[str, str], shared, min_score: float
                 part, pairs = pairs[-part:], pairs[:-part]
                 best = align(_padded([passage[r] for r, _ in part], -1), _padded([words[i] for _, i in part], -2))
                 out += [(r, i, s / len(words[i])) for (r, i), s in zip(part, best.tolist()) if s >= min_score * len(words[i])]
-            item_type = pa.array(ids).type
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([r for r, _, _ in out], pa.int64())),
                                               pa.array([ids[i] for _, i, _ in out], item_type), pa.array([s for *_, s in out], pa.float64())],
                                              ["id", "item", "score"])
