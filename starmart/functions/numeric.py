@@ -26,7 +26,7 @@ def percent_half_up(num: str | Column, den: str | Column, precision: int = 6) ->
     b = F.abs(d)
     q = F.call_function("div", a, b)
     r = a % b
-    cents = (q + F.when(F.lit(2) * r >= b, 1).otherwise(0)) * F.signum(n * d).cast("long")
+    cents = (q + F.when(F.lit(2) * r >= b, 1).otherwise(0)) * (F.signum(n) * F.signum(d)).cast("long")
     value = cents.cast("decimal(38,0)") / F.lit(100)
     return F.when(b == 0, F.lit(None)).otherwise(value).cast(f"decimal({precision},2)")
 

@@ -7,12 +7,8 @@ form; dimensions keep the raw text.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Every character Python's str.isspace() accepts (Unicode White_Space plus the
 # four ASCII information separators), in code-point order.
@@ -44,15 +40,11 @@ def collapse_ws(c: str | Column) -> Column:
     return F.regexp_replace(strip_ws(c), _WS_CLASS + "+", " ")
 
 
-@F.pandas_udf(T.StringType())
-def _nfc_batch(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
 def nfc(c: str | Column) -> Column:
-    """Unicode NFC form.  Spark has no built-in for it, so this is the one
-    vectorised Python step (Arrow batches); other text work stays in the JVM."""
-    return _nfc_batch(_col(c))
+    """Unicode NFC form, by the ICU library that ships with Spark."""
+    text = _col(c)
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(text.isNotNull(), composed)
 
 
 def name_match_form(c: str | Column) -> Column:

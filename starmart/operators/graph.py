@@ -100,6 +100,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     nodes = _cut(e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node")))
                  .distinct().withColumn("is_sink", real))
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     out_w = e.groupBy("a").agg(F.sum("w").alias("_W"))
     linked = e.join(out_w, "a").select(
         "a", real.alias("a_sink"), "b", real.alias("b_sink"), (F.col("w") / F.col("_W")).alias("p"))

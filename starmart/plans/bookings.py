@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import label_norm
-from starmart.operators.lookups import sized_broadcast
 from starmart.plans.common import has_status, non_null
 from starmart.plans.sql import norm as sql_norm
 from starmart.sources.tables import Sources
@@ -154,9 +153,6 @@ def approx_distinct_customers_per_route(spark: SparkSession, source_dir: str) ->
     return distinct_customers_per_route(s.flights, s.bookings)
 
 
-SMALL_STRATUM = 100_000
-
-
 def _uniform(seed: int, *cols) -> F.Column:
     """A reproducible draw in [0, 1) from a seeded 64-bit hash of ``cols``."""
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 53)) / float(1 << 53)
@@ -164,35 +160,19 @@ def _uniform(seed: int, *cols) -> F.Column:
 
 def stratified_sample(flights: DataFrame, bookings: DataFrame, fraction: float = 0.01,
                       seed: int = 42) -> DataFrame:
-    """Each booking of a route is sampled with probability ``fraction``,
-    reproducibly for a given seed on any partitioning or retry.
-
-    Routes with at most SMALL_STRATUM bookings take exactly
-    floor(fraction * n + v) bookings, v a seeded draw per route, choosing those
-    with the smallest per-booking draws: every booking keeps inclusion
-    probability ``fraction`` and the count never strays more than one from
-    fraction * n.  Larger routes (hub pairs included) draw each booking
-    independently, which needs no window over the route; at that size the
-    count stays within a few standard deviations.
+    """Each booking of a known route is taken independently with probability
+    ``fraction``, reproducibly for a given seed on any partitioning or retry.
+
+    The draw needs nothing but the booking's id, so it comes before the join.
     """
     f = non_null(flights, "origin", "destination").select("flight_id", "origin", "destination")
-    per_flight = non_null(bookings, "flight_id").groupBy("flight_id").agg(F.count(F.lit(1)).alias("_c"))
-    sizes = f.join(per_flight, "flight_id").groupBy("origin", "destination") \
-        .agg(F.sum("_c").alias("_n"))
-    j = bookings.join(f, "flight_id").join(sized_broadcast(sizes), ["origin", "destination"]) \
-        .withColumn("_u", _uniform(seed, F.col("booking_id")))
-    large = j.where(F.col("_n") > SMALL_STRATUM).where(F.col("_u") < fraction)
-    quota = F.floor(F.col("_n") * fraction + _uniform(seed, F.col("origin"), F.col("destination")))
-    w = Window.partitionBy("origin", "destination").orderBy("_u", "booking_id")
-    small = j.where(F.col("_n") <= SMALL_STRATUM).withColumn("_r", F.row_number().over(w)) \
-        .where(F.col("_r") <= quota).drop("_r")
-    cols = ["booking_id", "customer_id", "flight_id", "booked_on", "cabin", "status",
-            "origin", "destination"]
-    return large.select(*cols).unionByName(small.select(*cols))
+    drawn = bookings.where(_uniform(seed, F.col("booking_id")) < fraction)
+    return drawn.join(f, "flight_id").select("booking_id", "customer_id", "flight_id", "booked_on", "cabin",
+                                             "status", "origin", "destination")
 
 
 def booking_sample_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reproducible one-percent sample of bookings, stratified by route."""
+    """Reproducible one-percent sample of the bookings of known routes."""
     s = Sources(spark, source_dir)
     return stratified_sample(s.flights, s.bookings, 0.01, 42)
 

@@ -50,11 +50,10 @@ def calendar(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
 def route_candidates(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(pairs that qualify with their smallest flight_id, flights whose
     endpoint is too long for the dimension)."""
-    f = non_null(flights, "origin", "destination")
-    fits = ~too_long("origin", 5) & ~too_long("destination", 5)
-    pairs = f.where(fits).groupBy("origin", "destination") \
+    long = F.coalesce(too_long("origin", 5), F.lit(False)) | F.coalesce(too_long("destination", 5), F.lit(False))
+    pairs = non_null(flights, "origin", "destination").where(~long).groupBy("origin", "destination") \
         .agg(F.min("flight_id").alias("_first_flight"))
-    rejected = f.where(~fits).select("flight_id", "origin", "destination")
+    rejected = flights.where(long).select("flight_id", "origin", "destination")
     return pairs, rejected
 
 

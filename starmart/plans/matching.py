@@ -2,12 +2,12 @@
 despite a spelling difference in the name.
 
 Names are compared in their match form (NFC, white space collapsed, lower
-case), within the same country match form and age.  Two names that differ by
-one inserted, deleted or substituted character share a key from their
-one-deletion neighbourhoods (the name itself and every copy with one
-character removed).  Each record is linked to the smallest customer_id among
-the records sharing each of its keys - a star per key, never all pairs - and
-connected components then join the links transitively into match groups.
+case), within the same country match form and age.  Two names are one edit apart
+if they agree once the same position is masked in both (a substitution), or if one
+of them with a character removed is the other (an insertion or deletion).  Each
+record is linked to the smallest customer_id that has one of its keys in full - a
+star per key, never all pairs - and connected components then join the links
+transitively into match groups.
 """
 
 from __future__ import annotations
@@ -20,12 +20,19 @@ from starmart.operators.graph import connected_components
 from starmart.sources.tables import Sources
 
 
-def deletion_neighbourhood(s: Column) -> Column:
-    """The string and each copy of it with one character removed."""
+def edit_keys(s: Column) -> Column:
+    """(key, whole): the name and its masked forms, which stand for the name
+    itself, and its shortened forms, which only match another whole name."""
     n = F.length(s)
-    drops = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                        lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, n)))
-    return F.array_distinct(F.concat(F.array(s), F.when(n > 0, drops).otherwise(F.array())))
+
+    def each_position(middle: str, whole: bool) -> Column:
+        forms = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.struct(
+            F.concat(F.substring(s, F.lit(1), i - 1), F.lit(middle), F.substring(s, i + 1, n)).alias("key"),
+            F.lit(whole).alias("whole")))
+        return F.when(n > 0, forms).otherwise(F.slice(forms, 1, 0))
+
+    name = F.array(F.struct(s.alias("key"), F.lit(True).alias("whole")))
+    return F.concat(name, each_position("\u0001", True), each_position("", False))
 
 
 def match_groups(customers: DataFrame) -> DataFrame:
@@ -34,11 +41,11 @@ def match_groups(customers: DataFrame) -> DataFrame:
         F.coalesce(country_match_form("country"), F.lit("\u0000")).alias("_country"),
         F.coalesce(F.col("age").cast("string"), F.lit("\u0000")).alias("_age")) \
         .where(F.col("_name").isNotNull() & F.col("customer_id").isNotNull())
-    keys = forms.select("customer_id", "_country", "_age",
-                        F.explode(deletion_neighbourhood(F.col("_name"))).alias("_key"))
-    block = ["_country", "_age", "_key"]
-    heads = keys.groupBy(*block).agg(F.min("customer_id").alias("_head"),
-                                     F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    keys = forms.select("customer_id", "_country", "_age", F.explode(edit_keys(F.col("_name"))).alias("_k")) \
+        .select("customer_id", "_country", "_age", "_k.*")
+    block = ["_country", "_age", "key"]
+    heads = keys.groupBy(*block).agg(F.min(F.when(F.col("whole"), F.col("customer_id"))).alias("_head")) \
+        .where(F.col("_head").isNotNull())
     links = keys.join(heads, block).where(F.col("customer_id") != F.col("_head")) \
         .select(F.col("customer_id").alias("src"), F.col("_head").alias("dst")).distinct()
     groups = connected_components(links)

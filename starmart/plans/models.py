@@ -34,7 +34,8 @@ def cancellation_features(flights: DataFrame) -> DataFrame:
         F.weekday("departure_date").cast("string").alias("weekday"),
         F.coalesce(label_norm("cabin"), F.lit("?")).alias("cabin_norm"),
         F.coalesce(F.col("duration_min").cast("double"), F.lit(0.0)).alias("duration"),
-        F.coalesce(F.least(F.col("capacity"), F.lit(1000)).cast("double"), F.lit(0.0)).alias("seats"))
+        F.coalesce(F.when(F.col("capacity") > 1000, 1000).otherwise(F.col("capacity")).cast("double"),
+                   F.lit(0.0)).alias("seats"))
 
 
 def cancellation_scores(flights: DataFrame, train_year: int = 2025, score_year: int = 2026) -> DataFrame:
@@ -107,7 +108,7 @@ def customer_features(customers: DataFrame, bookings: DataFrame, flights: DataFr
         F.log1p(F.coalesce("bookings", F.lit(0)).cast("double")).alias("log_bookings"),
         F.coalesce(F.col("issued") / F.col("bookings"), F.lit(0.0)).alias("issued_share"),
         F.log1p(F.coalesce("routes", F.lit(0)).cast("double")).alias("log_routes"),
-        (F.coalesce(F.least(F.greatest("age", F.lit(0)), F.lit(120)), F.lit(45)) / 100.0).alias("age_scaled"))
+        (F.least(F.greatest(F.coalesce("age", F.lit(45)), F.lit(0)), F.lit(120)) / 100.0).alias("age_scaled"))
 
 
 def customer_segments_kmeans(customers: DataFrame, bookings: DataFrame, flights: DataFrame,
