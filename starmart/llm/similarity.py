@@ -6,10 +6,13 @@ order must share one; with a prefix longer by m - 1 they must share m.  Each
 document takes the m whose prefix promises the fewest candidates, by the estimated
 frequency of its shingles, and a pair is compared only if it shares the smaller m.
 
-Copies with equal sets are one class from the start.  Similar classes are joined
-to a central member of their candidates first, and pairs are compared only while
-they are in different groups, so a large group of near copies costs a few
-comparisons per member and no link between groups is lost.
+Copies with equal sets are one class from the start.  Each class is compared with
+a central member of its candidates first, and later pairs only while they are in
+different groups.  Prefixes cannot tell the members of a large group of near copies
+apart, since they all share most shingles.  Such members are described by their
+difference from one central set instead: two of them can only be similar if their
+differences overlap, and those are short and mostly rare.  So no link between groups
+is lost, and a large group never needs all its pairs.
 """
 
 from __future__ import annotations
@@ -28,10 +31,16 @@ from starmart.operators.graph import connected_components
 SLOT_BITS = 18
 SLOT_PARTS = 64
 MAX_MATCHES = 4
-#: Central members that each class is compared with, per round, before all remaining pairs.
-ROUNDS = (1, 4)
-#: Up to so many pairs, their ids (16 MB at most) are broadcast to the texts.
-BROADCAST_PAIRS = 1 << 20
+#: Larger groups around one central set are compared by their differences from it.
+DIRECT_MEMBERS = 64
+#: Copies of each central set, so that the members of one group spread over tasks.
+LANES = 32
+#: Words of 64 bits in the parity map of a difference.
+PARITY_WORDS = 8
+#: Stands for members outside the large groups.
+FREE = -(1 << 63)
+#: Up to so many ids (16 MB at most) are broadcast to the texts.
+BROADCAST_IDS = 1 << 21
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -182,14 +191,15 @@ def _with_sets(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(run, "id bigint, set binary")
 
 
-def _similar(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (x, y) whose sets are similar enough, by exact intersection.
+def _sets_of(ids: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """(id, set) of some documents.  Few ids are broadcast, so only their texts leave the scan."""
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return _with_sets(rows.join(ids, "id"), size).checkpoint()
 
-    The ids of few pairs are broadcast, so only their texts leave the scan.
-    """
-    ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    ids = F.broadcast(ids) if pairs.count() <= BROADCAST_PAIRS else ids
-    sets = _with_sets(rows.join(ids, "id"), size).checkpoint()
+
+def _similar(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (x, y) whose sets are similar enough, by exact intersection."""
+    sets = _sets_of(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), rows, size)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,6 +222,136 @@ def _promising(pairs: DataFrame, percent: int) -> DataFrame:
         .where((F.col("shared") >= F.col("m")) & (100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny")))
 
 
+def _leaders(placed: DataFrame, percent: int) -> DataFrame:
+    """(x, y): for each class the heaviest class of one of its tokens, the one with most tokens in common."""
+    heaviest = placed.groupBy("token").agg(F.max(F.struct("weight", "id", "m", "n")).alias("l"))
+    pairs = placed.join(heaviest, "token").where("id != l.id") \
+        .select(F.col("id").alias("x"), F.col("l.id").alias("y"), F.col("m").alias("mx"), F.col("l.m").alias("my"),
+                F.col("n").alias("nx"), F.col("l.n").alias("ny"))
+    best = F.max(F.struct("shared", "y"))["y"]
+    return _promising(pairs, percent).groupBy("x").agg(best.alias("y"))
+
+
+def _large_groups(labels: DataFrame, leaders: DataFrame) -> DataFrame:
+    """(id, component, centre, home): members of large groups around one central class.
+
+    A component belongs to that of its heaviest member's leader, and so on; leaders
+    are always heavier, so this ends.  ``home`` is the component of the centre.
+    """
+    tops = labels.groupBy("component").agg(F.max(F.struct("weight", "node"))["node"].alias("top"))
+    above = leaders.join(labels.select(F.col("node").alias("y"), F.col("component").alias("above")), "y").select(F.col("x").alias("top"), "above")
+    parents = tops.join(above, "top", "left").select("component", F.coalesce("above", "component").alias("home")).checkpoint()
+    for _ in range(3):
+        further = parents.select(F.col("component").alias("home"), F.col("home").alias("next"))
+        parents = parents.join(further, "home").select("component", F.col("next").alias("home"))
+    members = labels.join(parents, "component").join(tops.select(F.col("component").alias("home"), F.col("top").alias("centre")), "home") \
+        .select(F.col("node").alias("id"), "component", "centre", "home").checkpoint()
+    large = members.groupBy("centre").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where((F.col("members") > DIRECT_MEMBERS) & (F.col("low") != F.col("high")))
+    return members.join(large.select("centre"), "centre").select("id", "component", "centre", "home").checkpoint()
+
+
+def difference_prefix(own: np.ndarray, centre: np.ndarray, frequency: np.ndarray, percent: int, at_home: bool) -> tuple[np.ndarray, int, int, bool, bool]:
+    """How a set is found by its difference from a central one: (the difference in
+    the order of its centre, short prefix, long prefix, linked, outside).
+
+    A set is outside if it neither links to the centre nor is ``at_home``, in the
+    centre's component.  Of two similar sets in different components one is outside.
+    Then the short prefix of one meets the long prefix of another one that is
+    outside; if both are, the short prefix is that of the smaller difference.
+    ``percent`` must be over 50.
+    """
+    n, m = len(own), len(centre)
+    difference = np.setxor1d(own, centre, assume_unique=True)
+    d = len(difference)
+    # Additions first, rare ones leading; then what the set lacks, seldom missing shingles leading.
+    common = frequency[_slots(difference)]
+    lacking = np.isin(difference, centre, assume_unique=True)
+    order = np.lexsort((difference, np.where(lacking, -common, common), lacking))
+    shared = (n + m - d) // 2
+    linked = 100 * shared >= percent * (n + m - shared)
+    outside = not linked and not at_home
+    if outside:
+        # A similar set differs from this one in so many shingles at most.
+        limit = n * (100 - percent) // percent
+        short, long = min(d, limit // 2 + 1), min(d, limit + 1)
+    else:
+        overlap = (d * (100 + percent) + (m - n) * (100 - percent)) // (2 * (100 + percent)) + 1
+        short = long = max(0, d - overlap + 1)
+    return difference[order], short, long, linked, outside
+
+
+def parity_map(difference: np.ndarray) -> np.ndarray:
+    """Whether each slot holds an odd number of items.  Two maps differ in no more bits than the sets in items."""
+    odd = np.bincount((difference & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _pairs_by_difference(members: DataFrame, rows: DataFrame, frequency: np.ndarray, size: int, percent: int) -> DataFrame:
+    """Candidate pairs (x, y) in different components of the same large group."""
+    counts = rows.sparkSession.sparkContext.broadcast(frequency)
+    sets = _sets_of(members.select("id").union(members.select("centre")).distinct(), rows, size)
+    lanes = F.explode(F.array(*map(F.lit, range(LANES)))).alias("lane")
+    centres = members.select("centre").distinct().join(sets.withColumnsRenamed({"id": "centre", "set": "base"}), "centre").select("centre", "base", lanes)
+    parity = [f"p{i}" for i in range(PARITY_WORDS)]
+    names = ["id", "component", "centre", "token", "short", "outside", "n", "d", *parity]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, lengths, facts = [], [], []
+            shorts, links = [], []
+            for r in batch.to_pylist():
+                own, base = (np.frombuffer(r[c], np.uint64) for c in ("set", "base"))
+                at_home = r["component"] == r["home"]
+                difference, short, long, linked, outside = difference_prefix(own, base, counts.value, percent, at_home)
+                link = linked and not at_home
+                tokens.append(difference[:long])
+                shorts.append(np.arange(long) < short)
+                lengths.append(long)
+                facts.append((r["id"], r["component"], r["centre"], outside, len(own), len(difference), *parity_map(difference)))
+                links.append(link)
+            if not facts:
+                continue
+            table = np.array(facts, np.int64)
+            index = np.repeat(np.arange(len(facts)), lengths)
+            to_centre = np.flatnonzero(links)
+            every = np.concatenate((index, to_centre))
+            token = pa.array(np.concatenate((*tokens, np.zeros(len(to_centre), np.uint64))).view(np.int64), mask=np.arange(len(every)) >= len(index))
+            short = pa.array(np.concatenate((*shorts, np.zeros(len(to_centre), bool))))
+            column = [pa.array(c) for c in table[every].T]
+            yield pa.RecordBatch.from_arrays([*column[:3], token, short, column[3].cast(pa.bool_()), *column[4:]], names)
+
+    schema = "id bigint, component bigint, centre bigint, token bigint, short boolean, outside boolean, n bigint, d bigint, " + ", ".join(f"{p} bigint" for p in parity)
+    found = members.join(sets, "id").withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(LANES)).cast("int")).join(centres, ["centre", "lane"]) \
+        .select("id", "component", "centre", "home", "set", "base").mapInArrow(run, schema).checkpoint()
+    prefixes_ = found.where("token is not null")
+    one = prefixes_.where("short").withColumnsRenamed({c: f"{c}x" for c in names if c not in ("centre", "token")})
+    two = prefixes_.where("outside").withColumnsRenamed({c: f"{c}y" for c in names if c not in ("centre", "token")})
+    apart = sum((F.bit_count(F.col(f"{p}x").bitwiseXOR(F.col(f"{p}y"))) for p in parity), F.lit(0))
+    pairs = one.join(two, ["centre", "token"]).where(
+        (F.col("componentx") != F.col("componenty"))
+        & (~F.col("outsidex") | (F.struct("dx", "idx") < F.struct("dy", "idy")))
+        & (100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny"))
+        & (apart * (100 + percent) <= (F.col("nx") + F.col("ny")) * (100 - percent)))
+    return pairs.select(F.col("idx").alias("x"), F.col("idy").alias("y")) \
+        .unionByName(found.where("token is null").select(F.col("id").alias("x"), F.col("centre").alias("y")))
+
+
+def _pairs_by_prefix(placed: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (x, y) in different components that are not in the same large group."""
+    families = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.collect_set("centre").alias("centres")) \
+        .where((F.col("low") != F.col("high")) & ((F.size("centres") > 1) | F.array_contains("centres", F.lit(FREE)))).select("token", "centres")
+    partners = F.filter("centres", lambda c: (c > F.col("centre")) | ((c == FREE) & (F.col("centre") == FREE)))
+    columns = ("id", "component", "m", "n")
+    one = placed.join(families, "token").select("token", *(F.col(c).alias(f"{c}x") for c in columns), F.explode(partners).alias("centre"))
+    two = placed.select("token", *(F.col(c).alias(f"{c}y") for c in columns), "centre")
+    pairs = one.join(two, ["token", "centre"]).where(
+        (F.col("componentx") != F.col("componenty")) & ((F.col("centre") != FREE) | (F.col("idx") < F.col("idy")))
+        & (100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny")))
+    pairs = pairs.select(F.least("idx", "idy").alias("x"), F.greatest("idx", "idy").alias("y"), "mx", "my", "nx", "ny")
+    return _promising(pairs, percent).select("x", "y")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -227,45 +367,36 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     documents = summaries.where("part is null").select("id", "n", "a", "b")
     classes = documents.where("n > 0 and id is not null").groupBy("a", "b", "n").agg(F.min("id").alias("id"))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tokens = _shared_prefixes(rows.where(F.col("id").isNotNull()), _frequencies(summaries), size, percent, buckets)
+    frequency = _frequencies(summaries)
+    tokens = _shared_prefixes(rows.where(F.col("id").isNotNull()), frequency, size, percent, buckets)
     postings = tokens.join(classes.select("a", "n", "id"), "a").select("token", "id", "m", "n").checkpoint()
     # Whoever shares fewer tokens than any of its partners asks for has no candidate.
     asked = postings.groupBy("token").agg(F.min("m").alias("least"))
     members = postings.join(asked, "token").groupBy("id").agg(F.count("*").alias("weight"), F.min("least").alias("least")) \
         .where("weight >= least").select("id", "weight").checkpoint()
     postings = postings.join(members.select("id"), "id").checkpoint()
-    labels = members.select(F.col("id").alias("node"), F.col("id").alias("component"), "weight")
     links = tested = spark.createDataFrame([], "x bigint, y bigint")
+    labels = members.select(F.col("id").alias("node"), F.col("id").alias("component"), "weight")
 
-    for number, leaders in enumerate((*ROUNDS, 0)):
-        placed = postings.join(labels.withColumnRenamed("node", "id"), "id")
-        draws = [F.max_by(F.struct("id", "component", "m", "n"), F.col("weight") * (1 + (F.lit(i > 0 or number > 0).cast("int")
-                 * F.pmod(F.xxhash64("id", F.lit(number), F.lit(i)), F.lit(1000)) / 500))).alias(f"l{i}") for i in range(leaders)]
-        mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), *draws).where("low != high")
-        if leaders:
-            pairs = placed.join(mixed, "token").select("id", "component", "m", "n", F.explode(F.array_distinct(F.array(*(f"l{i}" for i in range(leaders))))).alias("l")) \
-                .where(F.col("component") != F.col("l.component")) \
-                .select(F.col("id").alias("x"), F.col("l.id").alias("y"), F.col("m").alias("mx"), F.col("l.m").alias("my"), F.col("n").alias("nx"), F.col("l.n").alias("ny"))
-            found = _promising(pairs, percent).groupBy("x").agg(F.slice(F.sort_array(F.collect_list(F.struct("shared", "y")), False), 1, leaders)["y"].alias("y")) \
-                .select("x", F.explode("y").alias("y"))
-        else:
-            live = placed.join(mixed.select("token"), "token")
-            one = live.select("token", *(F.col(c).alias(f"{c}x") for c in ("id", "component", "m", "n")))
-            two = live.select("token", *(F.col(c).alias(f"{c}y") for c in ("id", "component", "m", "n")))
-            pairs = one.join(two, (one["token"] == two["token"]) & (F.col("idx") < F.col("idy")) & (F.col("componentx") != F.col("componenty"))
-                             & (100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny"))) \
-                .select(F.col("idx").alias("x"), F.col("idy").alias("y"), "mx", "my", "nx", "ny")
-            found = _promising(pairs, percent).select("x", "y")
-        found = found.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct() \
+    def compare(pairs: DataFrame) -> None:
+        """Test new pairs and merge the components that they link."""
+        nonlocal links, tested, labels
+        found = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct() \
             .join(tested, ["x", "y"], "left_anti").checkpoint()
         tested = tested.unionByName(found)
         new = _similar(found, rows, size, percent).checkpoint()
-        if new.isEmpty():
-            continue
-        links = links.unionByName(new)
-        grouped = connected_components(links, "x", "y")
-        labels = members.withColumnRenamed("id", "node").join(grouped, "node", "left") \
-            .select("node", F.coalesce("component", "node").alias("component"), "weight").checkpoint()
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            labels = members.withColumnRenamed("id", "node").join(connected_components(links, "x", "y"), "node", "left") \
+                .select("node", F.coalesce("component", "node").alias("component"), "weight").checkpoint()
+
+    leaders = _leaders(postings.join(members, "id"), percent).checkpoint()
+    compare(leaders)
+    # Up to 50 %, similar sets may differ from a centre in different shingles, so all pairs go by prefixes.
+    large = _large_groups(labels, leaders) if percent > 50 else members.limit(0).selectExpr("id", "id component", "id centre", "id home")
+    compare(_pairs_by_difference(large, rows, frequency, size, percent))
+    placed = postings.join(labels.withColumnRenamed("node", "id"), "id").join(large.select("id", "centre"), "id", "left")
+    compare(_pairs_by_prefix(placed.fillna(FREE, ["centre"]), percent))
     component = labels.select(F.col("node").alias("class"), "component")
     named = classes.withColumnRenamed("id", "class").join(component, "class", "left") \
         .select("a", "b", "n", F.coalesce("component", "class").alias("component"))

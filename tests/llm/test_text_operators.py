@@ -72,20 +72,45 @@ def test_bytes_match_brute_force(docs, nothing):
     assert remove_repeated_bytes(nothing).count() == 0
 
 
-@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
-def test_groups_match_all_pairs(docs, size, percent):
+def _linked_groups(texts, size, percent):
+    """(shingles, smallest linked index) of each text, from all pairs."""
     sets = []
-    for text in _texts():
+    for text in texts:
         words = (text or "").lower().split()
         sets.append({tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set())
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= percent * len(a | b):
+            if a and b and group[i] != group[j] and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
+def test_groups_match_all_pairs(docs, size, percent):
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, size=size, percent=percent).collect()}
+    assert got == _linked_groups(_texts(), size, percent)
+
+
+@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (2, 50)])
+def test_large_groups_of_near_copies_match_all_pairs(spark, size, percent):
+    """Copies with one to fifteen changed words, and copies of those: many are just about similar enough."""
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    texts = []
+    for length in (150, 90):
+        family = [[rng.choice(vocabulary) for _ in range(length)]]
+        for _ in range(200):
+            words = list(family[0] if rng.random() < 0.7 else rng.choice(family))
+            for _ in range(rng.randint(1, length // 10)):
+                words[rng.randrange(len(words))] = rng.choice(vocabulary)
+            family.append(words[:rng.choice([length, length, length - 8])])
+        texts += [" ".join(words) for words in family]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, size=size, percent=percent).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert got == _linked_groups(texts, size, percent)
 
 
 def test_groups_of_nothing(nothing):
