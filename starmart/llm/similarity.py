@@ -235,14 +235,14 @@ def _leaders(placed: DataFrame, percent: int) -> DataFrame:
 def _large_groups(labels: DataFrame, leaders: DataFrame) -> DataFrame:
     """(id, component, centre, home): members of large groups around one central class.
 
-    A component belongs to that of its heaviest member's leader, and so on; leaders
-    are always heavier, so this ends.  ``home`` is the component of the centre.
+    A component belongs to that of its heaviest member's leader, and so on for a few
+    steps; leaders are always heavier.  ``home`` is the component of the centre.
     """
     tops = labels.groupBy("component").agg(F.max(F.struct("weight", "node"))["node"].alias("top"))
     above = leaders.join(labels.select(F.col("node").alias("y"), F.col("component").alias("above")), "y").select(F.col("x").alias("top"), "above")
     parents = tops.join(above, "top", "left").select("component", F.coalesce("above", "component").alias("home")).checkpoint()
+    further = parents.select(F.col("component").alias("home"), F.col("home").alias("next"))
     for _ in range(3):
-        further = parents.select(F.col("component").alias("home"), F.col("home").alias("next"))
         parents = parents.join(further, "home").select("component", F.col("next").alias("home"))
     members = labels.join(parents, "component").join(tops.select(F.col("component").alias("home"), F.col("top").alias("centre")), "home") \
         .select(F.col("node").alias("id"), "component", "centre", "home").checkpoint()
@@ -387,7 +387,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         new = _similar(found, rows, size, percent).checkpoint()
         if not new.isEmpty():
             links = links.unionByName(new)
-            labels = members.withColumnRenamed("id", "node").join(connected_components(links, "x", "y"), "node", "left") \
+            labels = members.withColumnRenamed("id", "node").join(connected_components(links, "x", "y", unroll=2), "node", "left") \
                 .select("node", F.coalesce("component", "node").alias("component"), "weight").checkpoint()
 
     leaders = _leaders(postings.join(members, "id"), percent).checkpoint()
