@@ -143,6 +143,9 @@ def load_dimensions(wh: Warehouse, flights: DataFrame, customers: DataFrame | No
     """
     spark = wh.spark
     results: list[DimensionResult] = []
+    # The limits of both label tables are checked here, before anything is written.
+    labels = {spec.name: new_labels(wh.read(spec), flights, label, f"{label}_key")
+              for spec, label in ((specs.DIM_CABIN, "cabin"), (specs.DIM_STATUS, "status")) if spec.name in tables}
     for spec in (specs.DIM_DATE, specs.DIM_ROUTE, specs.DIM_CABIN, specs.DIM_STATUS,
                  specs.DIM_CUSTOMER, specs.DIM_FLIGHT):
         if spec.name in tables:
@@ -169,11 +172,9 @@ def load_dimensions(wh: Warehouse, flights: DataFrame, customers: DataFrame | No
         wh.write("dim_route_rejects", rejected)
         commit(specs.DIM_ROUTE, stored, rows)
     if "dim_cabin" in tables:
-        stored = wh.read(specs.DIM_CABIN)
-        commit(specs.DIM_CABIN, stored, new_labels(stored, flights, "cabin", "cabin_key"))
+        commit(specs.DIM_CABIN, wh.read(specs.DIM_CABIN), labels["dim_cabin"])
     if "dim_status" in tables:
-        stored = wh.read(specs.DIM_STATUS)
-        commit(specs.DIM_STATUS, stored, new_labels(stored, flights, "status", "status_key"))
+        commit(specs.DIM_STATUS, wh.read(specs.DIM_STATUS), labels["dim_status"])
     if "dim_customer" in tables and customers is not None:
         stored = wh.read(specs.DIM_CUSTOMER)
         rows, rejected = new_customers(stored, customers)

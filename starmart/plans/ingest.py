@@ -2,13 +2,13 @@
 break the source's limits or references, and split valid rows (staging) from
 the rest (quarantine).
 
-The checked rows are written once, partitioned by a ``quarantined`` flag: the
-``quarantined=false`` part is the staging table and ``quarantined=true`` the
-quarantine, so the source is scanned and checked a single time.
+Staging and quarantine are separate warehouse tables, so a reader of the staging
+table never meets a quarantined row.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +33,18 @@ def checked(df: DataFrame, checks: dict[str, Column], columns: list[str]) -> Dat
 
 
 def write_checked(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Write staging and quarantine in one pass; return every checked row."""
-    path = f"{wh.table_dir(name)}/v000001"
-    rows.withColumn("quarantined", F.size("problems") > 0) \
-        .write.mode("errorifexists").partitionBy("quarantined").parquet(path)
-    return wh.spark.read.parquet(path).drop("quarantined").select(*rows.columns)
+    """Write valid rows to table ``name`` and the others to ``<name>_quarantine``,
+    each as a new version; return every checked row.
+
+    The checked rows are persisted so that both writes share one computation.
+    """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantined = wh.write(f"{name}_quarantine", rows.where(F.size("problems") > 0))
+        staged = wh.write(name, rows.where(F.size("problems") == 0))
+    finally:
+        rows.unpersist()
+    return staged.unionByName(quarantined)
 
 
 def flights_checked(flights: DataFrame) -> DataFrame:

@@ -3,11 +3,15 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import percent_half_up
 from starmart.operators.graph import pagerank
+from starmart.plans.common import fresh_warehouse
+from starmart.plans.dimensions import DimensionLimitError, load_dimensions
 from starmart.plans.forecast import occupancy_forecasts
+from starmart.plans.ingest import crew_checked, write_checked
 from starmart.plans.matching import match_groups
 
 
@@ -37,3 +41,28 @@ def test_forecast_follows_the_data_and_ignores_stray_dates(spark):
 def test_pagerank_of_nothing_is_empty(spark):
     edges = spark.createDataFrame([], "src string, dst string, weight double")
     assert pagerank(edges).where(F.col("rank") > 0).count() == 0
+
+
+def test_ingest_separates_quarantine_and_runs_again(spark):
+    wh = fresh_warehouse(spark, "crew")
+    schema = "crew_id string, name string, role string, assigned_flights int, monthly_hours int"
+
+    def ingest(*ids):
+        rows = spark.createDataFrame([(i, "Ana", None, 1, 2) for i in ids], schema)
+        returned = {r.crew_id for r in write_checked(wh, "crew", crew_checked(rows)).collect()}
+        assert returned == set(ids)
+        return [{r.crew_id for r in wh.read(t).collect()} for t in ("crew", "crew_quarantine")]
+
+    too_long = "T" * 40
+    assert ingest("T1", too_long) == [{"T1"}, {too_long}]
+    assert ingest("T2") == [{"T2"}, set()]
+    assert ingest() == [set(), set()]
+
+
+def test_overlong_label_stops_the_dimension_job_before_any_write(spark):
+    flights = spark.createDataFrame([("F1", "AAA", "BBB", "Turista", "x" * 30)],
+                                    "flight_id string, origin string, destination string, cabin string, status string")
+    wh = fresh_warehouse(spark, "labels")
+    with pytest.raises(DimensionLimitError):
+        load_dimensions(wh, flights, None)
+    assert not any(wh.exists(t) for t in ("dim_date", "dim_route", "dim_cabin", "dim_status"))
