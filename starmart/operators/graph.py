@@ -25,29 +25,26 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     taken in either direction.
 
     Min-label propagation over links in both directions plus a self link per
-    node, so each round is one join and one aggregation over the previous
-    labels; ``unroll`` rounds share a job before the labels are checkpointed.
-    Converges after at most the graph's diameter rounds.
+    node, so each step is one join and one aggregation over the previous
+    labels; ``unroll`` steps share a job before the labels are checkpointed.
+    Converges after at most the graph's diameter in steps.  Edges with a NULL
+    end link nothing.
     """
     checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    nodes = e.select(F.col("a").alias("n")).unionByName(e.select(F.col("b").alias("n"))).distinct()
-    links = _cut(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                 .unionByName(nodes.select(F.col("n").alias("a"), F.col("n").alias("b")))
-                 .distinct())
-    labels = _cut(nodes.select(F.col("n").alias("node"), F.col("n").alias("component")))
-    rounds = 0
-    while rounds < max_rounds:
-        prev = labels
+    x, y = F.col(src), F.col(dst)
+    ends = F.array(*[F.struct(a.alias("a"), b.alias("b")) for a, b in ((x, y), (y, x), (x, x), (y, y))])
+    links = _cut(edges.where(x.isNotNull() & y.isNotNull()).select(F.explode(ends).alias("l")).select("l.a", "l.b").distinct())
+    # Every node starts as its own component, so the first step needs no join.
+    labels = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
+    for _ in range(0, max_rounds, unroll):
         for _ in range(unroll):
-            labels = links.join(labels.withColumnRenamed("node", "a"), "a") \
-                .groupBy(F.col("b").alias("node")).agg(F.min("component").alias("component"))
+            # The self link carries the label that the node had before.
+            before = F.max(F.when(F.col("a") == F.col("b"), F.col("component")))
+            labels = links.join(labels.select(F.col("node").alias("a"), "component"), "a") \
+                .groupBy(F.col("b").alias("node")).agg(F.min("component").alias("component"), before.alias("before"))
         labels = _cut(labels)
-        rounds += unroll
-        changed = labels.join(prev.withColumnRenamed("component", "_old"), "node") \
-            .where(F.col("component") != F.col("_old")).limit(1).count()
-        if changed == 0:
-            return labels
+        if labels.where("component != before").isEmpty():
+            return labels.drop("before")
     raise RuntimeError("connected components did not converge")
 
 
