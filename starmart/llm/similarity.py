@@ -375,19 +375,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = postings.join(asked, "token").groupBy("id").agg(F.count("*").alias("weight"), F.min("least").alias("least")) \
         .where("weight >= least").select("id", "weight").checkpoint()
     postings = postings.join(members.select("id"), "id").checkpoint()
-    links = tested = spark.createDataFrame([], "x bigint, y bigint")
+    tested = spark.createDataFrame([], "x bigint, y bigint")
     labels = members.select(F.col("id").alias("node"), F.col("id").alias("component"), "weight")
 
     def compare(pairs: DataFrame) -> None:
         """Test new pairs and merge the components that they link."""
-        nonlocal links, tested, labels
+        nonlocal tested, labels
         found = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct() \
             .join(tested, ["x", "y"], "left_anti").checkpoint()
         tested = tested.unionByName(found)
         new = _similar(found, rows, size, percent).checkpoint()
         if not new.isEmpty():
-            links = links.unionByName(new)
-            labels = members.withColumnRenamed("id", "node").join(connected_components(links, "x", "y", unroll=2), "node", "left") \
+            # A link from each member to its component stands for all earlier ones.
+            known = labels.where("node != component").select(F.col("node").alias("x"), F.col("component").alias("y"))
+            merged = connected_components(known.unionByName(new), "x", "y", unroll=2)
+            labels = members.withColumnRenamed("id", "node").join(merged, "node", "left") \
                 .select("node", F.coalesce("component", "node").alias("component"), "weight").checkpoint()
 
     leaders = _leaders(postings.join(members, "id"), percent).checkpoint()
@@ -396,7 +398,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     large = _large_groups(labels, leaders) if percent > 50 else members.limit(0).selectExpr("id", "id component", "id centre", "id home")
     compare(_pairs_by_difference(large, rows, frequency, size, percent))
     placed = postings.join(labels.withColumnRenamed("node", "id"), "id").join(large.select("id", "centre"), "id", "left")
-    compare(_pairs_by_prefix(placed.fillna(FREE, ["centre"]), percent))
+    compare(_pairs_by_prefix(placed.drop("weight").fillna(FREE, ["centre"]).checkpoint(), percent))
     component = labels.select(F.col("node").alias("class"), "component")
     named = classes.withColumnRenamed("id", "class").join(component, "class", "left") \
         .select("a", "b", "n", F.coalesce("component", "class").alias("component"))
