@@ -1,18 +1,15 @@
 """Dimension lookups that never multiply fact rows.
 
 A dimension side is reduced to one row per lookup key first.  It is broadcast
-only after its size is measured; above the limit the join falls back to a
-shuffle join, which AQE may still turn into a broadcast at run time.
+only if the plan proves it small; otherwise the join stays a shuffle join, which
+AQE turns into a broadcast once the real size is known.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
 
 
@@ -22,34 +19,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                    byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """``F.broadcast(dim)`` when it is proven small, else ``dim``.
-
-    The plan's size estimate settles most cases without running anything;
-    only when it is unknown or large are the rows counted.
-    """
-    if estimated_bytes(dim) <= byte_limit:
-        return F.broadcast(dim)
-    return F.broadcast(dim) if dim.count() <= limit else dim
+def sized_broadcast(dim: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``F.broadcast(dim)`` when its size estimate is within the limit, else ``dim``."""
+    return F.broadcast(dim) if estimated_bytes(dim) <= byte_limit else dim
 
 
 def normalized_dimension(dim: DataFrame, label: str, key: str, norm) -> DataFrame:
     """One row per normal form of ``label``: the greatest key wins."""
     return dim.where(F.col(label).isNotNull()) \
         .groupBy(norm(F.col(label)).alias("_norm")).agg(F.max(key).alias(key))
-
-
-def lookup(df: DataFrame, dim: DataFrame, on: Sequence[tuple[Column, str]],
-           limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Left join ``df`` to a dimension already unique on its join columns.
-
-    ``on`` pairs an expression over ``df`` with the dimension column it must
-    equal.  Misses give NULL dimension columns.
-    """
-    side = sized_broadcast(dim, limit)
-    cond = None
-    for expr, dim_col in on:
-        c = expr == side[dim_col]
-        cond = c if cond is None else (cond & c)
-    return df.join(side, cond, "left")

@@ -25,11 +25,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_and_path(spark, path)
-    fs.mkdirs(p)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file (and its parent folders)."""
     fs, p = _fs_and_path(spark, path)

@@ -23,14 +23,3 @@ def read_query(spark: SparkSession, url: str, query: str, properties: dict[str,
             .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound)) \
             .option("numPartitions", str(num_partitions))
     return reader.load()
-
-
-def write_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-                mode: str = "append", batch_size: int = 10000) -> None:
-    """Write rows to a JDBC table in batches.  Keyed loads compute the next
-    state with ``starmart.operators.loads`` first; JDBC writes cannot upsert."""
-    writer = df.write.format("jdbc").option("url", url).option("dbtable", table) \
-        .option("batchsize", str(batch_size)).mode(mode)
-    for k, v in (properties or {}).items():
-        writer = writer.option(k, v)
-    writer.save()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.specs import SOURCES, TableSpec
 
@@ -22,16 +23,23 @@ def read_source(spark: SparkSession, source_dir: str, name: str | TableSpec) ->
 
 
 class Sources:
-    """Lazy accessors for the operational tables under one folder."""
+    """Lazy accessors for the operational tables: DataFrames given by name (from
+    a database or a catalog, say), and Parquet files under one folder for the rest."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str | None = None, **tables: DataFrame):
         self.spark = spark
         self.source_dir = source_dir
+        self.tables = tables
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCES:
-            return read_source(self.spark, self.source_dir, name)
-        raise AttributeError(name)
+        if name not in SOURCES:
+            raise AttributeError(name)
+        if name in self.tables:
+            columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCES[name].schema.fields]
+            return self.tables[name].select(*columns)
+        if self.source_dir is None:
+            raise AttributeError(f"no table {name} was given, nor a folder to read it from")
+        return read_source(self.spark, self.source_dir, name)
 
 
 def register_views(spark: SparkSession, source_dir: str, prefix: str = "") -> list[str]:

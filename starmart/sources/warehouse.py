@@ -13,13 +13,14 @@ is assumed.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.sources import fs
-from starmart.specs import TableSpec
+from starmart.specs import WAREHOUSE, TableSpec
 
 MAX_DELTAS = 32
 _VERSION = re.compile(r"^v(\d{6,})(_d)?(?:_b(\d+))?$")
@@ -101,15 +102,18 @@ class Warehouse:
             nxt = (existing[-1] + 1) if existing else 1
             fs.touch(self.spark, f"{self.table_dir(spec.name)}/v{nxt:06d}/_SUCCESS")
 
-    def append(self, spec: TableSpec, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(self, spec: TableSpec, df: DataFrame, batch_id: int | None = None,
+               combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Commit ``df`` as new rows on top of the current state (a delta
         version) and return the appended rows re-read.
 
         After MAX_DELTAS deltas the append compacts instead: the current state
-        plus the new rows are written as one full version.
+        plus the new rows are written as one full version.  Tables whose rows
+        are combined on read pass that step as ``combine`` to compact by it.
         """
         if len(self.current_paths(spec.name)) > MAX_DELTAS:
-            self.write(spec, self.read(spec).unionByName(df.select(*spec.columns)), batch_id)
+            rows = self.read(spec).unionByName(df.select(*spec.columns))
+            self.write(spec, combine(rows) if combine else rows, batch_id)
             return df
         return self.write(spec, df, batch_id, delta=True)
 
@@ -135,3 +139,11 @@ class Warehouse:
 
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the current state of every stored star-schema table as a
+        temporary view (``prefix`` + name) for ``spark.sql``; returns the names."""
+        names = [name for name in WAREHOUSE if self.exists(name)]
+        for name in names:
+            self.read(WAREHOUSE[name]).createOrReplaceTempView(f"{prefix}{name}")
+        return [f"{prefix}{name}" for name in names]

@@ -6,19 +6,23 @@
 * the customer summary kept by upsert,
 * the flight fact kept current as delay reports arrive.
 
-Merges touch the keys of the micro-batch; unaffected stored rows are carried
-over unchanged into the next table version.
+Each micro-batch is reduced by key and appended; rows of the same key are
+combined on read, so a batch writes no more than its own rows and no state
+grows in the stream.  Only the flight fact, whose rows can also leave it, is
+written whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import specs
 from starmart.operators.dedup import keep_last
-from starmart.operators.loads import insert_missing
+from starmart.operators.loads import missing_rows
 from starmart.plans.common import fresh_warehouse, has_status, non_null
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.facts import FACT_DIMENSIONS, fact_rows, resolve
@@ -32,20 +36,11 @@ from starmart.streaming.runner import already_applied, parquet_stream, run_avail
 LATE_AFTER_HOURS = 48
 
 
-def drain(batch: DataFrame) -> None:
-    """Run a replayed micro-batch to the end without writing it anywhere, so
-    a stateful aggregation commits its state for that batch."""
-    batch.write.format("noop").mode("overwrite").save()
-
-
-def _merge_by_key(stored: DataFrame, batch: DataFrame, keys: list[str], combine) -> DataFrame:
-    """Stored rows whose key is not in the batch, plus ``combine`` over the
-    stored and batch rows of the batch's keys (NULL keys compare equal)."""
-    bkeys = batch.select(*keys).distinct()
-    cond = [stored[k].eqNullSafe(bkeys[k]) for k in keys]
-    untouched = stored.join(bkeys, cond, "left_anti")
-    touched = stored.join(bkeys, cond, "left_semi")
-    return untouched.unionByName(combine(touched, batch))
+def add_batch(wh: Warehouse, spec: TableSpec, batch: DataFrame, batch_id: int,
+              combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Append a micro-batch, reduced by ``combine``, unless it was applied before."""
+    if not already_applied(wh, spec.name, batch_id):
+        wh.append(spec, combine(batch.select(*spec.columns)), batch_id, combine)
 
 
 # Latest flight row per flight_id.
@@ -53,22 +48,19 @@ def _merge_by_key(stored: DataFrame, batch: DataFrame, keys: list[str], combine)
 KEPT_FLIGHTS = TableSpec("flights_latest", specs.FLIGHT_UPDATES.schema, ("flight_id",))
 
 
-def merge_latest(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    if already_applied(wh, KEPT_FLIGHTS.name, batch_id):
-        return
-    stored = wh.read(KEPT_FLIGHTS)
-    b = non_null(batch, "flight_id")
+def last_extracted(rows: DataFrame) -> DataFrame:
+    return keep_last(rows, ["flight_id"], ["extracted_at"])
+
 
-    def combine(old, new):
-        return keep_last(old.unionByName(new), ["flight_id"], ["extracted_at"])
-    wh.write(KEPT_FLIGHTS, _merge_by_key(stored, b, ["flight_id"], combine), batch_id)
+def merge_latest(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    add_batch(wh, KEPT_FLIGHTS, non_null(batch, "flight_id"), batch_id, last_extracted)
 
 
 def stream_latest_flights(wh: Warehouse, source: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     stream = parquet_stream(wh.spark, source, specs.FLIGHT_UPDATES.schema, max_files_per_trigger)
     run_available(stream, checkpoint, lambda b, i: merge_latest(wh, b, i))
-    return wh.read(KEPT_FLIGHTS)
+    return last_extracted(wh.read(KEPT_FLIGHTS))
 
 
 def flight_updates_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,26 +83,25 @@ def on_time() -> F.Column:
     return F.col("delay_date").isNotNull() & (F.col("reported_at") <= limit)
 
 
-def append_late(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Add late reports to the side table (keyed by delay_id, so a replay adds nothing)."""
-    if already_applied(wh, LATE_REPORTS.name, batch_id):
-        return
-    wh.write(LATE_REPORTS, insert_missing(wh.read(LATE_REPORTS), batch, ["delay_id"]), batch_id)
+def sum_day_flights(rows: DataFrame) -> DataFrame:
+    """One row per (delay_date, flight_id); NULL flight_ids are one key."""
+    return rows.groupBy("delay_date", "flight_id").agg(
+        *[F.sum(c).alias(c) for c in ("reports", "minutes", "with_minutes")])
 
 
-def upsert_day_flight(wh: Warehouse, updated: DataFrame, batch_id: int) -> None:
-    """Replace the running (delay_date, flight_id) totals the aggregation
-    updated in this micro-batch; NULL flight_ids are one key."""
-    if already_applied(wh, DAY_FLIGHT.name, batch_id):
-        drain(updated)
-        return
-    nxt = _merge_by_key(wh.read(DAY_FLIGHT), updated.select(*DAY_FLIGHT.columns),
-                        ["delay_date", "flight_id"], lambda old, new: new)
-    wh.write(DAY_FLIGHT, nxt, batch_id)
+def add_delays(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Add late reports with a new delay_id to the side table, and the others to
+    the totals per date and flight."""
+    if not already_applied(wh, LATE_REPORTS.name, batch_id):
+        wh.append(LATE_REPORTS, missing_rows(wh.read(LATE_REPORTS), batch.where(~on_time()), ["delay_id"]), batch_id)
+    reports = batch.where(on_time()).select(
+        "delay_date", "flight_id", F.lit(1).cast("long").alias("reports"), F.col("delay_minutes").cast("long").alias("minutes"),
+        F.col("delay_minutes").isNotNull().cast("long").alias("with_minutes"))
+    add_batch(wh, DAY_FLIGHT, reports, batch_id, sum_day_flights)
 
 
 def daily_totals(day_flight: DataFrame) -> DataFrame:
-    g = day_flight.groupBy("delay_date").agg(
+    g = sum_day_flights(day_flight).groupBy("delay_date").agg(
         F.sum("reports").cast("long").alias("reports"),
         F.sum("minutes").cast("long").alias("total_minutes"),
         F.sum("with_minutes").alias("_with"),
@@ -122,19 +113,11 @@ def daily_totals(day_flight: DataFrame) -> DataFrame:
 
 def stream_delay_days(wh: Warehouse, source: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Two queries over one source: late reports go to a side table; on-time
-    reports feed a stateful aggregation per (delay_date, flight_id) whose
-    updated rows are upserted each micro-batch.  Daily totals are read from
-    those rows, so distinct flights per day stay exact."""
+    """Late reports go to a side table, the others to totals per date and
+    flight.  Daily totals are read from those, so distinct flights per day stay
+    exact."""
     stream = parquet_stream(wh.spark, source, specs.DELAYS.schema, max_files_per_trigger)
-    run_available(stream.where(~on_time()), f"{checkpoint}/late",
-                  lambda b, i: append_late(wh, b, i))
-    totals = stream.where(on_time()).groupBy("delay_date", "flight_id").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.sum(F.col("delay_minutes").cast("long")).alias("minutes"),
-        F.count("delay_minutes").alias("with_minutes"))
-    run_available(totals, f"{checkpoint}/totals", lambda b, i: upsert_day_flight(wh, b, i),
-                  output_mode="update")
+    run_available(stream, checkpoint, lambda b, i: add_delays(wh, b, i))
     return daily_totals(wh.read(DAY_FLIGHT))
 
 
@@ -153,28 +136,26 @@ FLIGHT_COUNTS = TableSpec("flight_booking_counts", _schema(
     ("first_booked_on", T.DateType()), ("last_booked_on", T.DateType())), ("flight_id",))
 
 
-def upsert_booking_counts(wh: Warehouse, updated: DataFrame, batch_id: int) -> None:
-    """Replace the per-flight running counts the aggregation updated."""
-    if already_applied(wh, FLIGHT_COUNTS.name, batch_id):
-        drain(updated)
-        return
-    nxt = _merge_by_key(wh.read(FLIGHT_COUNTS), updated.select(*FLIGHT_COUNTS.columns),
-                        ["flight_id"], lambda old, new: new)
-    wh.write(FLIGHT_COUNTS, nxt, batch_id)
+def sum_booking_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("flight_id").agg(
+        F.sum("bookings").alias("bookings"), F.sum("issued").alias("issued"),
+        F.min("first_booked_on").alias("first_booked_on"), F.max("last_booked_on").alias("last_booked_on"))
+
+
+def add_bookings(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Add the micro-batch's counts per flight."""
+    issued = F.coalesce(has_status("status", "EMITIDA"), F.lit(False)).cast("long")
+    rows = non_null(batch, "flight_id").select(
+        "flight_id", F.lit(1).cast("long").alias("bookings"), issued.alias("issued"),
+        F.col("booked_on").alias("first_booked_on"), F.col("booked_on").alias("last_booked_on"))
+    add_batch(wh, FLIGHT_COUNTS, rows, batch_id, sum_booking_counts)
 
 
 def stream_booking_counts(wh: Warehouse, source: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stateful streaming aggregation per flight_id (state kept in the
-    checkpoint); each micro-batch upserts the flights it updated."""
     stream = parquet_stream(wh.spark, source, specs.BOOKINGS.schema, max_files_per_trigger)
-    counts = non_null(stream, "flight_id").groupBy("flight_id").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.count_if(has_status("status", "EMITIDA")).alias("issued"),
-        F.min("booked_on").alias("first_booked_on"), F.max("booked_on").alias("last_booked_on"))
-    run_available(counts, checkpoint, lambda b, i: upsert_booking_counts(wh, b, i),
-                  output_mode="update")
-    return wh.read(FLIGHT_COUNTS)
+    run_available(stream, checkpoint, lambda b, i: add_bookings(wh, b, i))
+    return sum_booking_counts(wh.read(FLIGHT_COUNTS))
 
 
 def bookings_stream_flight_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,30 +174,23 @@ SUMMARY_REJECTS = TableSpec("customer_summary_rejects", specs.CUSTOMER_ACTIVITY.
 WIN_ORDER = ["updated_at", "total_flights", "name", "top_destinations"]
 
 
+def last_activity(rows: DataFrame) -> DataFrame:
+    return keep_last(rows, ["customer_id"], WIN_ORDER)
+
+
 def merge_summary(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    batch = batch.persist()
-    try:
-        if not already_applied(wh, SUMMARY_REJECTS.name, batch_id):
-            rejected = batch.where(F.col("customer_id").isNull())
-            wh.write(SUMMARY_REJECTS, wh.read(SUMMARY_REJECTS).unionByName(rejected), batch_id)
-        if already_applied(wh, SUMMARY_STATE.name, batch_id):
-            return
-        rows = non_null(batch, "customer_id").select(*SUMMARY_STATE.columns)
-
-        def combine(old, new):
-            return keep_last(old.unionByName(new), ["customer_id"], WIN_ORDER)
-        state = wh.write(SUMMARY_STATE, _merge_by_key(wh.read(SUMMARY_STATE), rows,
-                                                      ["customer_id"], combine), batch_id)
-        wh.write(specs.CUSTOMER_SUMMARY, label_customers(state), batch_id)
-    finally:
-        batch.unpersist()
+    """Add the micro-batch's last row per customer; rows without an id are set aside."""
+    if not already_applied(wh, SUMMARY_REJECTS.name, batch_id):
+        wh.append(SUMMARY_REJECTS, batch.where(F.col("customer_id").isNull()), batch_id)
+    add_batch(wh, SUMMARY_STATE, non_null(batch, "customer_id"), batch_id, last_activity)
 
 
 def stream_customer_summary(wh: Warehouse, source: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The summary table is written once, when all available activity is merged."""
     stream = parquet_stream(wh.spark, source, specs.CUSTOMER_ACTIVITY.schema, max_files_per_trigger)
     run_available(stream, checkpoint, lambda b, i: merge_summary(wh, b, i))
-    return wh.read(specs.CUSTOMER_SUMMARY)
+    return wh.write(specs.CUSTOMER_SUMMARY, label_customers(wh.read(SUMMARY_STATE)))
 
 
 def customer_activity_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,13 +225,8 @@ def _resolve(wh: Warehouse, flights: DataFrame, delays: DataFrame) -> DataFrame:
 def merge_fact_delays(wh: Warehouse, flights: DataFrame, batch: DataFrame, batch_id: int) -> None:
     if already_applied(wh, specs.FACT_FLIGHT.name, batch_id):
         return
-    if not already_applied(wh, LAST_DELAYS.name, batch_id):
-        rows = non_null(batch, "flight_id").select(*LAST_DELAYS.columns)
-
-        def combine(old, new):
-            return keep_last(old.unionByName(new), ["flight_id"], ["delay_id"])
-        wh.write(LAST_DELAYS, _merge_by_key(wh.read(LAST_DELAYS), rows, ["flight_id"], combine),
-                 batch_id)
+    add_batch(wh, LAST_DELAYS, non_null(batch, "flight_id"), batch_id,
+              lambda rows: keep_last(rows, ["flight_id"], ["delay_id"]))
     affected = non_null(batch, "flight_id").select("flight_id").distinct()
     touched = flights.join(affected, "flight_id", "left_semi")
     state = wh.read(LAST_DELAYS).join(affected, "flight_id", "left_semi") \

@@ -1,5 +1,10 @@
+from pyspark.sql import functions as F
+
 from starmart.plans import operations as ops
-from starmart.sources.tables import register_views
+from starmart.plans.common import fresh_warehouse
+from starmart.plans.summaries import load_route_stats
+from starmart.sources.tables import Sources, register_views
+from starmart.specs import SOURCES
 from tests.helpers import assert_same
 
 
@@ -18,3 +23,16 @@ def test_declared_schema_types(spark, sf_dir):
     types = dict(spark.table("typed_delays").dtypes)
     assert types["reported_at"] == "timestamp_ntz" and types["delay_date"] == "date"
     assert_same(spark.table("typed_crew"), "SELECT * FROM crew", sf_dir)
+
+
+def test_jobs_take_named_frames_and_results_are_views(spark):
+    flights = spark.createDataFrame([("AV1", "AAA", "BBB", "2026-01-02", 10, 5)],
+                                    "flight_id string, origin string, destination string, departure_date string, capacity long, occupied long")
+    for name in ("departure_time", "duration_min", "status", "cabin"):
+        flights = flights.withColumn(name, F.lit(None))
+    source = Sources(spark, flights=flights)
+    assert source.flights.schema == SOURCES["flights"].schema
+    wh = fresh_warehouse(spark, "views")
+    load_route_stats(wh, source.flights)
+    assert wh.register_views("star_") == ["star_route_stats"]
+    assert spark.sql("SELECT route, occupied_seats FROM star_route_stats").collect() == [("AAA-BBB", 5)]

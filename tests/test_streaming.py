@@ -1,12 +1,16 @@
 """Streaming jobs: the final state equals the batch definition, and a stream
 stopped part way then restarted from its checkpoint ends in the same state."""
 
+import datetime as dt
+
 import pytest
 
+from starmart import specs
 from starmart.plans.facts import FACT_SQL
 from starmart.plans.summaries import CUSTOMER_SUMMARY_SQL
 from starmart.plans.common import fresh_warehouse
 from starmart.sources.tables import read_source
+from starmart.sources.warehouse import MAX_DELTAS
 from starmart.streaming import jobs
 from tests.helpers import assert_same
 
@@ -38,8 +42,8 @@ def _split(spark, source_dir, table, parts, out):
 RESTARTS = {
     "flights_latest": ("flight_updates", jobs.stream_latest_flights, jobs.merge_latest,
                        jobs.LATEST_FLIGHTS_SQL),
-    "delay_days": ("delays", jobs.stream_delay_days, jobs.upsert_day_flight, jobs.DELAY_DAYS_SQL),
-    "booking_counts": ("bookings", jobs.stream_booking_counts, jobs.upsert_booking_counts,
+    "delay_days": ("delays", jobs.stream_delay_days, jobs.add_delays, jobs.DELAY_DAYS_SQL),
+    "booking_counts": ("bookings", jobs.stream_booking_counts, jobs.add_bookings,
                        jobs.BOOKING_COUNTS_SQL),
     "customer_summary": ("customer_activity", jobs.stream_customer_summary, jobs.merge_summary,
                          CUSTOMER_SUMMARY_SQL),
@@ -76,12 +80,12 @@ def test_replayed_batch_changes_nothing(spark, data_root):
     wh = fresh_warehouse(spark, "replay")
     batch = read_source(spark, odd, "flight_updates")
     jobs.merge_latest(wh, batch, 0)
-    first = sorted(wh.read(jobs.KEPT_FLIGHTS).collect())
+    first = sorted(jobs.last_extracted(wh.read(jobs.KEPT_FLIGHTS)).collect())
     path = wh.current_path(jobs.KEPT_FLIGHTS.name)
     jobs.merge_latest(wh, batch, 0)
     assert wh.current_path(jobs.KEPT_FLIGHTS.name) == path
     jobs.merge_latest(wh, batch, 1)
-    assert sorted(wh.read(jobs.KEPT_FLIGHTS).collect()) == first
+    assert sorted(jobs.last_extracted(wh.read(jobs.KEPT_FLIGHTS)).collect()) == first
 
 
 def test_fact_stream_restart_after_stop(spark, data_root, tmp_path, monkeypatch):
@@ -105,3 +109,26 @@ def test_fact_stream_restart_after_stop(spark, data_root, tmp_path, monkeypatch)
     monkeypatch.setattr(jobs, "merge_fact_delays", merge)
     out = jobs.stream_fact_delays(wh, flights, src, ckpt, max_files_per_trigger=1)
     assert_same(out, FACT_SQL, odd)
+
+
+def test_late_reports_are_set_aside_once(spark):
+    wh = fresh_warehouse(spark, "late")
+    day, late = dt.date(2026, 3, 1), dt.datetime(2026, 3, 3, 0, 0, 1)
+    rows = [{"delay_id": "D1", "flight_id": "AV1", "delay_date": day, "delay_minutes": 5, "reported_at": dt.datetime(2026, 3, 3)},
+            {"delay_id": "D2", "flight_id": None, "delay_date": day, "delay_minutes": None, "reported_at": late},
+            {"delay_id": "D3", "flight_id": None, "delay_date": day, "delay_minutes": None, "reported_at": dt.datetime(2026, 3, 1)}]
+    schema = specs.DELAYS.schema
+    batch = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+    for batch_id in (0, 0, 1):
+        jobs.add_delays(wh, batch, batch_id)
+    assert [r.delay_id for r in wh.read(jobs.LATE_REPORTS).collect()] == ["D2"]
+    assert jobs.daily_totals(wh.read(jobs.DAY_FLIGHT)).collect() == [(day, 4, 10, 1)]
+
+
+def test_many_small_batches_are_compacted(spark):
+    wh = fresh_warehouse(spark, "compact")
+    booking = spark.createDataFrame([("R1", "C1", "AV1", None, None, None)], specs.BOOKINGS.schema)
+    for batch_id in range(MAX_DELTAS + 2):
+        jobs.add_bookings(wh, booking, batch_id)
+    assert len(wh.current_paths(jobs.FLIGHT_COUNTS.name)) == 1
+    assert wh.read(jobs.FLIGHT_COUNTS).first().bookings == MAX_DELTAS + 2
