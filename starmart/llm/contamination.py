@@ -1,9 +1,9 @@
 """Copies of benchmark items in training texts, edited ones included.
 
-Every run of SEED words of an item is a possible seed.  One pass over the texts
-finds the passages around any seed; their counts tell which seeds are rare in the
-corpus, and the rarer half of each item's seeds joins passages to items.  A word-
-level Smith-Waterman alignment then scores each pair as a share of the item.
+Every run of SEED words of an item is a seed.  One pass over the texts finds the
+passages around any seed, and each passage meets all items that it shares a seed
+with.  A word-level Smith-Waterman alignment then scores each pair as a share of
+the item; only pairs whose common words are too few for ``min_score`` skip it.
 
 Items are a query set: they are broadcast in blocks of ``block_words`` words, one
 pass over the texts per block, so a benchmark of any size fits in memory.
@@ -11,6 +11,7 @@ pass over the texts per block, so a benchmark of any size fits in memory.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -59,6 +60,21 @@ def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     return best
 
 
+def most(passage: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Upper bounds of the scores that ``align`` gives the passage with each item.
+
+    An item's word scores 1 at most, and -1 inside an alignment if the passage
+    lacks it, so no score exceeds the best sum over a run of the item's words.
+    ``items`` holds the words of all items, one after the other; none is empty.
+    """
+    total = np.cumsum(np.where(np.isin(items, passage), 1, -1))
+    before = np.concatenate(([0], total[:-1]))
+    # Each item's sums are set below those of the items before it.
+    drop = np.repeat(np.arange(len(lengths)) * (2 * len(items) + 1), lengths)
+    least = np.minimum.accumulate(before - drop) + drop
+    return np.maximum.reduceat(total - least, np.cumsum(lengths) - lengths)
+
+
 def _padded(rows: list[np.ndarray], fill: int) -> np.ndarray:
     out = np.full((len(rows), max(map(len, rows))), fill, np.int64)
     for i, row in enumerate(rows):
@@ -100,29 +116,14 @@ def _passages(docs: DataFrame, doc_id: str, text: str, seeds: np.ndarray, margin
     return docs.select(doc_id, text).mapInArrow(run, f"id {id_type}, seeds binary, words binary")
 
 
-def _count_seeds(passages: DataFrame) -> dict[int, int]:
-    """In how many passages each seed stands; each task adds up its own first."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, int] = {}
-        for batch in batches:
-            if len(batch):
-                values, n = np.unique(np.concatenate([np.unique(np.frombuffer(s, np.int64)) for s in batch.column(0).to_pylist()]), return_counts=True)
-                for v, c in zip(values.tolist(), n.tolist()):
-                    total[v] = total.get(v, 0) + c
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())], ["seed", "n"])
-
-    counts = passages.select("seeds").mapInArrow(run, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {r["seed"]: r["n"] for r in counts.toLocalIterator()}
-
-
 def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
                        item_text: str = "text", min_score: float = 0.5, block_words: int = 1_000_000) -> DataFrame:
     """(doc_id, item_id, score) for each document that holds a copy of an item.
 
     ``score`` is the best alignment score over the item's length; 1 is a full
-    copy.  Null and empty texts hold nothing, and items of fewer than SEED words
-    match nothing.  Repeated rows count once.
+    copy.  A copy has at least one run of SEED words in common with its item, so
+    items of fewer words match nothing.  Null and empty texts hold nothing.
+    Repeated rows count once.
     """
     spark = docs.sparkSession
     total = items.agg(F.sum(F.length(item_text))).first()[0] or 0
@@ -143,12 +144,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
         every = np.unique(np.concatenate([np.zeros(0, np.int64), *seeds]))
         if not len(every):
             continue
-        passages = _passages(docs, doc_id, text, every.view(np.uint64), max(map(len, words))).checkpoint()
-        counts = _count_seeds(passages)
+        # A copy has at most (1 - min_score) times the item's length in added words.
+        margin = math.ceil((2 - min_score) * max(map(len, words)))
+        passages = _passages(docs, doc_id, text, every.view(np.uint64), margin)
         items_of: dict[int, list[int]] = {}
         for i, own in enumerate(seeds):
-            rare = sorted(own.tolist(), key=lambda s: (counts.get(s, 0), s))
-            for seed in rare[:(len(rare) + 1) // 2]:
+            for seed in own.tolist():
                 items_of.setdefault(seed, []).append(i)
         results.append(_score(passages, types, to_arrow_type(items.schema[item_id].dataType), spark.sparkContext.broadcast(([r[0] for r in rows], words, items_of)), min_score))
     if not results:
@@ -163,14 +164,14 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
 def _score(passages: DataFrame, types: tuple[str, str], item_type: pa.DataType, shared, min_score: float) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words, items_of = shared.value
-        rare = np.sort(np.array(list(items_of), np.int64))
         for batch in batches:
             passage = [np.frombuffer(w, np.uint32) for w in batch.column(2).to_pylist()]
             pairs = []
             for row, found in enumerate(batch.column(1).to_pylist()):
-                found = np.frombuffer(found, np.int64)
-                known = found[rare[np.minimum(np.searchsorted(rare, found), len(rare) - 1)] == found]
-                pairs += [(row, item) for item in {i for s in known.tolist() for i in items_of[s]}]
+                near = list({i for s in set(np.frombuffer(found, np.int64).tolist()) for i in items_of[s]})
+                lengths = np.array([len(words[i]) for i in near])
+                able = most(passage[row], np.concatenate([words[i] for i in near]), lengths) >= min_score * lengths
+                pairs += [(row, item) for item, ok in zip(near, able.tolist()) if ok]
             pairs.sort(key=lambda p: (len(passage[p[0]]), len(words[p[1]])))
             out = []
             while pairs:

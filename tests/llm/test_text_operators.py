@@ -5,10 +5,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.contamination import find_contamination
+from starmart.llm.contamination import align, find_contamination, most
 from starmart.llm.language import identify, train
 from starmart.llm.passages import remove_repeated_passages
 from starmart.llm.private import assign_surrogates, pseudonymize
@@ -226,3 +227,26 @@ def test_edited_benchmark_copies_are_found(spark, nothing):
     got = {(r.doc_id, r.item_id): r.score for r in find_contamination(docs, items).collect()}
     assert set(got) == {(0, 7), (1, 7)} and got[0, 7] == 1 and 0.5 <= got[1, 7] < 1
     assert find_contamination(nothing, items).count() == 0 and find_contamination(docs, items.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("every", [5, 6])
+def test_copies_with_many_changed_words_are_found(spark, every):
+    rng = random.Random(every)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(2000)]
+    items = [words[40 * i:40 * i + 40] for i in range(20)]
+    texts = [" ".join(words[900:960] + [f"new{k}" if k % every == 2 else w for k, w in enumerate(item)] + words[960:]) for item in items]
+    texts += [" ".join(items[0])] * 2  # exact copies elsewhere make the seeds they keep more common
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in find_contamination(docs, benchmark).collect()}
+    assert set(got) == {(i, i) for i in range(20)} | {(20, 0), (21, 0)} and min(got.values()) >= 0.5
+
+
+def test_bound_of_alignment_scores():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        passage = rng.integers(0, 12, 20)
+        items = [rng.integers(0, 16, n) for n in rng.integers(1, 12, 5)]
+        bounds = most(passage, np.concatenate(items), np.array([len(i) for i in items]))
+        assert all(align(passage[None], item[None])[0] <= max(b, 0) for item, b in zip(items, bounds))
+        assert bounds.tolist() == [max(sum(1 if w in passage else -1 for w in item[a:b]) for b in range(len(item) + 1) for a in range(b)) for item in items]
