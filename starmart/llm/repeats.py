@@ -49,6 +49,15 @@ class Passages:
                         self.data[spread(begins[index], self.size[index])])
 
 
+def _ordered(p: Passages) -> Passages:
+    """By document and start.  A row that occurs twice counts once, or its two
+    copies would repeat each other."""
+    order = np.lexsort((p.start, p.doc))
+    doc, start = p.doc[order], p.start[order]
+    new = np.concatenate(([True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1])))[:len(order)]
+    return p.take(order[new])
+
+
 #: Gets passages whose gram another one shares; returns flags of the windows, passage after passage, that repeat an earlier one.
 Method = Callable[[Passages, int], np.ndarray]
 
@@ -177,8 +186,7 @@ def _repeated_spans(marked: DataFrame, buckets: int, width: int, gram: int, word
     fields = ["bucket", "doc", "start", "count", "gram", "size", "data"]
 
     def emit(held: list[Passages]) -> pa.RecordBatch:
-        p = Passages(*(np.concatenate([getattr(h, f) for h in held]) for f in ("doc", "start", "count", "gram", "size", "data")))
-        p = p.take(np.lexsort((p.start, p.doc)))
+        p = _ordered(Passages(*(np.concatenate([getattr(h, f) for h in held]) for f in ("doc", "start", "count", "gram", "size", "data"))))
         kept, settled = _collapse(p, within)
         q = p.take(np.concatenate((kept, settled)))
         key = (q.gram % np.uint64(buckets)).astype(np.int64)
@@ -224,8 +232,7 @@ def _repeated_spans(marked: DataFrame, buckets: int, width: int, gram: int, word
             ((np.int64, np.int64), (np.int32, np.int64), (np.int32, np.int64), (np.uint64, np.uint64), (np.int32, np.int64), (np.uint8, np.uint8)), 1)))
         done = p.size == 0
         doc, start, end = [p.doc[done]], [p.start[done]], [p.start[done] + p.count[done] + width - 1]
-        p = p.take(np.flatnonzero(~done))
-        p = p.take(np.lexsort((p.start, p.doc)))
+        p = _ordered(p.take(np.flatnonzero(~done)))
         kept, settled = _collapse(p, within)
         doc.append(p.doc[settled])
         start.append(p.start[settled])

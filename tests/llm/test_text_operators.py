@@ -73,6 +73,14 @@ def test_bytes_match_brute_force(docs, nothing):
     assert remove_repeated_bytes(nothing).count() == 0
 
 
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_rows_that_occur_twice_do_not_repeat_themselves(docs, tasks):
+    twice = docs.union(docs).repartition(tasks)
+    for remove in (remove_repeated_bytes, remove_repeated_passages):
+        once = [tuple(r) for r in remove(docs, width=20).collect()]
+        assert sorted(once * 2) == sorted(tuple(r) for r in remove(twice, width=20).collect())
+
+
 def _linked_groups(texts, size, percent):
     """(shingles, smallest linked index) of each text, from all pairs."""
     sets = []
