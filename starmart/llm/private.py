@@ -6,6 +6,9 @@ the same type and layout: digits keep their punctuation, names keep title,
 gender and script.  The same entity gets the same surrogate everywhere.  A check
 over all entities redraws surrogates that two entities share or that equal a real
 one, so different entities stay different.
+
+Phone numbers written without separators count only with a leading +, since bare
+digits are as often other numbers.
 """
 
 from __future__ import annotations
@@ -13,12 +16,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+COUNTRY = r"\+\d{1,3}[ .-]?(?:\(0\)[ ]?)?"
+PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",  # 415-555-0123
+    rf"(?:{COUNTRY}|0)\d(?:[ .-]\d\d){{4}}",  # 06 12 34 56 78
+    rf"(?:{COUNTRY})?[6-9]\d(?:\d[ .-]\d\d|[ .-]\d{{3}})(?:[ .-]\d\d){{2}}",  # 612 34 56 78, 91 123 45 67
+    rf"(?:{COUNTRY}|\(?0)\d{{2,4}}\)?[ /-]\d{{5,8}}(?:-\d{{1,4}})?",  # 030 1234567
+    r"\+[1-9](?:[ /()-]{0,2}\d){8,14}",  # +14155550123 and other groups
+]
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+"
+NAME = rf"{NAME}(?:['’-]?{NAME}){{0,4}}"  # McDonald, O'Brien, Smith-Jones
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "card": r"(?<![\w.+-])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?![\w-])",
-    "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
-    "person": r"(?<!\w)(?:Mrs?|Ms|Mme|Sra?|Señora?|Herr|Frau|Monsieur|Madame|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+){0,2}(?!\p{L})",
+    "phone": rf"(?<![\w.+-])(?:{'|'.join(PHONES)})(?![\w-])",
+    "person": rf"(?<!\w)(?:Mrs?|Ms|Mme|Sra?|Señora?|Herr|Frau|Monsieur|Madame|Господин|Госпожа)\.? {NAME}(?: {NAME}){{0,2}}(?!\p{{L}})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 FEMALE_TITLE = "^(Mrs|Ms|Mme|Sra|Señora|Frau|Madame|Госпожа)"
@@ -42,7 +55,7 @@ def _type(entity: Column) -> Column:
 def _normal(kind: Column, entity: Column) -> Column:
     """What all spellings of one entity share."""
     return F.when(kind.isin("card", "phone"), F.regexp_replace(entity, r"\D", "")) \
-        .when(kind == "person", F.regexp_replace(entity, r"^(\S+?)\.? ", "$1 ")).when(kind == "email", F.lower(entity)).otherwise(entity)
+        .when(kind == "person", F.translate(F.regexp_replace(entity, r"^(\S+?)\.? ", "$1 "), "’", "'")).when(kind == "email", F.lower(entity)).otherwise(entity)
 
 
 def _draw(key: str, kind: Column, normal: Column, attempt: Column) -> Column:
@@ -52,7 +65,7 @@ def _draw(key: str, kind: Column, normal: Column, attempt: Column) -> Column:
     def number(at: int, modulus: int) -> Column:
         return F.conv(F.substring(digest, at, 8), 16, 10).cast("long") % modulus
 
-    fixed = F.when(kind == "card", 1).otherwise(F.greatest(F.length(normal) - 10, F.lit(0)))
+    fixed = F.when(kind == "card", 1).otherwise(F.greatest(F.length(normal) - 10, F.lit(1)))
     digits = F.concat(F.left(normal, fixed), F.substring(F.translate(digest, "abcdef", "135790"), 1, 19))
     script = F.when(normal.rlike(r"\p{IsCyrillic}"), F.lit("cyrillic")).otherwise(F.lit("latin"))
     person = F.lit("")

@@ -217,6 +217,17 @@ def test_surrogates_keep_layout_and_identity(spark, nothing):
     assert pseudonymize(nothing, "k").count() == 0
 
 
+@pytest.mark.parametrize("entity", [
+    # Invented people and numbers.
+    "+14155550123", "06 12 34 56 78", "+33 6 12 34 56 78", "+34 612 34 56 78", "+49 30 1234567", "030 1234567", "91 123 45 67",
+    "Mr McDonald", "Mr O'Brien", "Mrs Ann McDonald", "Mme Anne-Marie Smith-Jones"])
+def test_phones_and_names_of_many_forms_are_replaced(spark, entity):
+    got = pseudonymize(spark.createDataFrame([(1, f"Ask {entity}, please")], "doc_id int, text string"), "k").first()
+    assert got.n_entities == 1 and entity not in got.text
+    layout = re.sub(r"\d", r"\\d", re.escape(entity)) if entity[-1].isdigit() else entity.split()[0] + r" \w+ \w+"
+    assert re.fullmatch(f"Ask {layout}, please", got.text)
+
+
 def test_surrogates_stay_distinct_in_a_crowded_format(spark):
     rows = spark.range(300).select(F.lit("card").alias("kind"), F.format_string("1%03d", "id").alias("normal"))
     got = assign_surrogates(rows.where("id % 3 = 0"), "k")
