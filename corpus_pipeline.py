@@ -22,10 +22,13 @@ SURROGATE_KEY = "documents"
 
 
 def with_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops texts without any letter; fills in missing languages."""
+    """Drops texts without any letter; fills in missing languages.
+
+    If no text has a language to learn from, they stay missing.
+    """
     checkpoint_dir(spark)
-    known = identify(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    written = identify(docs, train(docs)).where(F.col("text").rlike(r"\p{L}"))
+    return written.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

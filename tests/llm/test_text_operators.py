@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import with_language
 from starmart.llm.contamination import align, find_contamination, most
 from starmart.llm.language import identify, train
 from starmart.llm.passages import remove_repeated_passages
@@ -154,6 +155,11 @@ def test_language_of_held_out_texts(spark, nothing):
     assert identify(asked, train(nothing)).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_without_any_known_language_stay(spark):
+    rows = spark.createDataFrame([(1, "the dog", None), (2, "12 !", None), (3, None, None), (4, "é", None)], "doc_id int, text string, lang string")
+    assert sorted(tuple(r) for r in with_language(spark, rows, "").collect()) == [(1, "the dog", None), (4, "é", None)]
+
+
 def test_tokens_round_trip_with_a_small_vocabulary(spark, docs, tmp_path):
     tokens = [bytes([b]) for b in range(256)] + [b"ab", b"abc", b"bc", b" a", "é".encode(), b"aa", b"aaaa"]
     path = tmp_path / "ranks"
