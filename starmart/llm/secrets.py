@@ -2,9 +2,10 @@
 
 Strong findings (assigned secrets, access ids, long hex strings) always count.
 Weak ones (a short assigned secret, a bare 40-character key, an account name, an
-endpoint) are common in clean text, so they count only when a complementary part
-begins within ``scope`` characters.  That interval join runs as one range window
-per document, so its cost follows the number of parts, not of pairs.
+endpoint) are common in clean text, so they count only when at most ``scope``
+characters lie between them and a complementary part.  That interval join runs as
+two running windows per document, so its cost follows the number of parts, not of
+pairs.
 """
 
 from __future__ import annotations
@@ -63,9 +64,17 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
     placed = placed.withColumn("role", per_kind(lambda k: k[4])) \
         .withColumn("strong", F.coalesce(F.col("value") >= per_kind(lambda k: k[2] or 1 << 30), F.lit(False))) \
         .withColumn("candidate", F.coalesce(F.col("value") >= per_kind(lambda k: k[3]), F.lit(False)))
-    near = Window.partitionBy("id", "h").orderBy("start").rangeBetween(-scope, scope)
-    secret = F.max(F.col("candidate") & (F.col("role") == "secret")).over(near)
-    other = F.max(F.col("candidate") & (F.col("role") != "secret")).over(near)
+    so_far = Window.partitionBy("id", "h").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    # Backwards, since Spark would add up a window that ends last anew for each row.
+    from_here = Window.partitionBy("id", "h").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def near(role: Column) -> Column:
+        part = F.col("candidate") & role
+        gap_before = F.col("start") - F.max(F.when(part, F.col("end"))).over(so_far)
+        gap_after = F.min(F.when(part, F.col("start"))).over(from_here) - F.col("end")
+        return F.least(gap_before, gap_after) <= scope
+
+    secret, other = near(F.col("role") == "secret"), near(F.col("role") != "secret")
     linked = placed.withColumn("linked", F.col("candidate") & F.when(F.col("role") == "secret", other).otherwise(secret))
     finding = F.when(F.col("strong") | F.col("linked"), F.struct("start", "kind", "end", "strong"))
     return linked.groupBy("id", "h").agg(F.sort_array(F.collect_list(finding)).alias("found")) \

@@ -208,6 +208,14 @@ def test_secret_parts_count_only_together(spark):
                    6: "endpoint:4:25,assign:26:39"}
 
 
+def test_scope_of_secrets_is_the_gap_between_parts(spark):
+    # Invented credentials.
+    url = "https://example.org/" + "a/" * 150
+    texts = [f"{url} token=abc123x", f"token=abc123x {url}", f"{url}{' ' * 200}token=abc123x", f"{url}{' ' * 201}token=abc123x"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id: len(r.found) for r in find_secrets(rows).collect()} == {0: 2, 1: 2, 2: 2, 3: 0}
+
+
 def test_surrogates_keep_layout_and_identity(spark, nothing):
     # Invented people and numbers.
     texts = ["Mail ann.b@mail1.example.com or +1 (216) 555-4155.", "Again ANN.B@mail1.example.com, 12.34.56.78", None, "", "Version 1.2.3 of 2024",
