@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm import classifier
+from starmart.llm.alignment import align
 from starmart.llm.contamination import find_contamination
 from starmart.llm.language import identify, train
 from starmart.llm.passages import remove_repeated_passages
@@ -15,7 +17,7 @@ from starmart.llm.similarity import near_duplicates
 from starmart.llm.suffixes import remove_repeated_bytes
 from starmart.llm.tokens import tokenize
 from starmart.llm.toxicity import fit, score
-from starmart.session import checkpoint_dir
+from starmart.session import checkpoint_dir, scratch_path
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -95,3 +97,18 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents linked by 90 % of their three-word shingles."""
     return near_duplicates(_table(spark, source_dir, "documents"), size=3, percent=90)
+
+
+def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the ids is held out of training."""
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    held_out = F.coalesce(_id_remainder(3) == 1, F.lit(False))
+    learned = labels.where(~held_out).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    model = classifier.fit(docs.select("doc_id", "text").join(learned, "doc_id"))
+    return classifier.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, with a digest of the groups."""
+    return align(_table(spark, source_dir, "documents"), scratch_path(spark, "token-groups"), groups=False)
