@@ -24,8 +24,9 @@ from starmart.operators.quality import too_long
 from starmart.plans.common import CALENDAR_END, CALENDAR_START, fresh_warehouse, non_null
 from starmart.plans.flight_loads import REPLACE_SQL as NEXT_STATE_SQL
 from starmart.plans.flight_loads import latest_updates
+from starmart.session import checkpoint_dir
 from starmart.sources.tables import Sources
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import ADDED, CHANGE, Warehouse
 
 
 class DimensionLimitError(ValueError):
@@ -47,6 +48,21 @@ def calendar(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
         (weekday_mon0(d) >= 5).cast("byte").alias("is_weekend"))
 
 
+def flight_members(flights: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Routes with their smallest flight_id, cabins and statuses, found in one pass over the flights.
+
+    The distinct values are few next to the flights; they are written once and
+    read by every step that needs them.
+    """
+    sets = [["origin", "destination"], ["cabin"], ["status"]]
+    columns = [F.col(c) for s in sets for c in s]
+    found = flights.groupingSets([[F.col(c) for c in s] for s in sets], *columns) \
+        .agg(F.min("flight_id").alias("flight_id"), F.grouping_id().alias("_set")).checkpoint()
+    # The grouping id has a bit for each column left out, the first column highest.
+    return (found.where("_set = 3").select("origin", "destination", "flight_id"), found.where("_set = 13").select("cabin"),
+            found.where("_set = 14").select("status"))
+
+
 def route_candidates(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(pairs that qualify with their smallest flight_id, flights whose
     endpoint is too long for the dimension)."""
@@ -143,21 +159,21 @@ def load_dimensions(wh: Warehouse, flights: DataFrame, customers: DataFrame | No
     """
     spark = wh.spark
     results: list[DimensionResult] = []
+    checkpoint_dir(spark)
+    routes, cabins, statuses = flight_members(flights) if {"dim_route", "dim_cabin", "dim_status"} & set(tables) else (flights,) * 3
     # The limits of both label tables are checked here, before anything is written.
-    labels = {spec.name: new_labels(wh.read(spec), flights, label, f"{label}_key")
-              for spec, label in ((specs.DIM_CABIN, "cabin"), (specs.DIM_STATUS, "status")) if spec.name in tables}
+    labels = {spec.name: new_labels(wh.read(spec), values, label, f"{label}_key")
+              for spec, label, values in ((specs.DIM_CABIN, "cabin", cabins), (specs.DIM_STATUS, "status", statuses)) if spec.name in tables}
     for spec in (specs.DIM_DATE, specs.DIM_ROUTE, specs.DIM_CABIN, specs.DIM_STATUS,
                  specs.DIM_CUSTOMER, specs.DIM_FLIGHT):
         if spec.name in tables:
             wh.ensure(spec)
 
     def commit(spec, stored: DataFrame, rows: DataFrame, replace: bool = False) -> None:
-        keys = list(spec.key)
         before = stored.count()
         if replace:
-            nxt = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-            after = wh.write(spec, nxt).count()
-            inserted = after - before
+            inserted = wh.merge(spec, rows).where(F.col(CHANGE) == ADDED).count()
+            after = before + inserted
         else:
             # Insert-only: only the new members are written, as a delta version.
             inserted = wh.append(spec, rows.select(*stored.columns)).count()
@@ -168,8 +184,8 @@ def load_dimensions(wh: Warehouse, flights: DataFrame, customers: DataFrame | No
         commit(specs.DIM_DATE, wh.read(specs.DIM_DATE), calendar(spark, *calendar_range), replace=True)
     if "dim_route" in tables:
         stored = wh.read(specs.DIM_ROUTE)
-        rows, rejected = new_routes(stored, flights)
-        wh.write("dim_route_rejects", rejected)
+        rows, _ = new_routes(stored, routes)
+        wh.write("dim_route_rejects", route_candidates(flights)[1])
         commit(specs.DIM_ROUTE, stored, rows)
     if "dim_cabin" in tables:
         commit(specs.DIM_CABIN, wh.read(specs.DIM_CABIN), labels["dim_cabin"])

@@ -6,8 +6,10 @@ are the star schema's.  Jobs check values against them instead of truncating.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 S, I, D, B, L = T.StringType(), T.IntegerType(), T.DateType(), T.BooleanType(), T.LongType()
@@ -25,6 +27,8 @@ class TableSpec:
     key: tuple[str, ...] = ()
     max_length: dict[str, int] = field(default_factory=dict)
     defaults: dict[str, object] = field(default_factory=dict)
+    #: Makes one row per key of the rows that several writes added; None if keys never repeat.
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -8,14 +8,12 @@
 
 Each micro-batch is reduced by key and appended; rows of the same key are
 combined on read, so a batch writes no more than its own rows and no state
-grows in the stream.  Only the flight fact, whose rows can also leave it, is
-written whole.
+grows in the stream.  The customer summary and the flight fact take the rows that
+a batch changes by merge.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,31 +34,30 @@ from starmart.streaming.runner import already_applied, parquet_stream, run_avail
 LATE_AFTER_HOURS = 48
 
 
-def add_batch(wh: Warehouse, spec: TableSpec, batch: DataFrame, batch_id: int,
-              combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Append a micro-batch, reduced by ``combine``, unless it was applied before."""
+def add_batch(wh: Warehouse, spec: TableSpec, batch: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch, combined to one row per key, unless it was applied before."""
     if not already_applied(wh, spec.name, batch_id):
-        wh.append(spec, combine(batch.select(*spec.columns)), batch_id, combine)
+        wh.append(spec, spec.combine(batch.select(*spec.columns)), batch_id)
 
 
 # Latest flight row per flight_id.
 
-KEPT_FLIGHTS = TableSpec("flights_latest", specs.FLIGHT_UPDATES.schema, ("flight_id",))
-
-
 def last_extracted(rows: DataFrame) -> DataFrame:
     return keep_last(rows, ["flight_id"], ["extracted_at"])
 
 
+KEPT_FLIGHTS = TableSpec("flights_latest", specs.FLIGHT_UPDATES.schema, ("flight_id",), combine=last_extracted)
+
+
 def merge_latest(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    add_batch(wh, KEPT_FLIGHTS, non_null(batch, "flight_id"), batch_id, last_extracted)
+    add_batch(wh, KEPT_FLIGHTS, non_null(batch, "flight_id"), batch_id)
 
 
 def stream_latest_flights(wh: Warehouse, source: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     stream = parquet_stream(wh.spark, source, specs.FLIGHT_UPDATES.schema, max_files_per_trigger)
     run_available(stream, checkpoint, lambda b, i: merge_latest(wh, b, i))
-    return last_extracted(wh.read(KEPT_FLIGHTS))
+    return wh.read(KEPT_FLIGHTS)
 
 
 def flight_updates_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,9 +69,15 @@ def flight_updates_stream_merge(spark: SparkSession, source_dir: str) -> DataFra
 
 # Daily delay totals by event date.
 
+def sum_day_flights(rows: DataFrame) -> DataFrame:
+    """One row per (delay_date, flight_id); NULL flight_ids are one key."""
+    return rows.groupBy("delay_date", "flight_id").agg(
+        *[F.sum(c).alias(c) for c in ("reports", "minutes", "with_minutes")])
+
+
 DAY_FLIGHT = TableSpec("delay_day_flight", _schema(
     ("delay_date", T.DateType()), ("flight_id", T.StringType()), ("reports", T.LongType()),
-    ("minutes", T.LongType()), ("with_minutes", T.LongType())), ("delay_date", "flight_id"))
+    ("minutes", T.LongType()), ("with_minutes", T.LongType())), ("delay_date", "flight_id"), combine=sum_day_flights)
 LATE_REPORTS = TableSpec("late_delay_reports", specs.DELAYS.schema, ("delay_id",))
 
 
@@ -83,12 +86,6 @@ def on_time() -> F.Column:
     return F.col("delay_date").isNotNull() & (F.col("reported_at") <= limit)
 
 
-def sum_day_flights(rows: DataFrame) -> DataFrame:
-    """One row per (delay_date, flight_id); NULL flight_ids are one key."""
-    return rows.groupBy("delay_date", "flight_id").agg(
-        *[F.sum(c).alias(c) for c in ("reports", "minutes", "with_minutes")])
-
-
 def add_delays(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Add late reports with a new delay_id to the side table, and the others to
     the totals per date and flight."""
@@ -97,11 +94,11 @@ def add_delays(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     reports = batch.where(on_time()).select(
         "delay_date", "flight_id", F.lit(1).cast("long").alias("reports"), F.col("delay_minutes").cast("long").alias("minutes"),
         F.col("delay_minutes").isNotNull().cast("long").alias("with_minutes"))
-    add_batch(wh, DAY_FLIGHT, reports, batch_id, sum_day_flights)
+    add_batch(wh, DAY_FLIGHT, reports, batch_id)
 
 
 def daily_totals(day_flight: DataFrame) -> DataFrame:
-    g = sum_day_flights(day_flight).groupBy("delay_date").agg(
+    g = day_flight.groupBy("delay_date").agg(
         F.sum("reports").cast("long").alias("reports"),
         F.sum("minutes").cast("long").alias("total_minutes"),
         F.sum("with_minutes").alias("_with"),
@@ -131,31 +128,31 @@ def delay_stream_daily_minutes(spark: SparkSession, source_dir: str) -> DataFram
 
 # Running booking counts per flight.
 
-FLIGHT_COUNTS = TableSpec("flight_booking_counts", _schema(
-    ("flight_id", T.StringType()), ("bookings", T.LongType()), ("issued", T.LongType()),
-    ("first_booked_on", T.DateType()), ("last_booked_on", T.DateType())), ("flight_id",))
-
-
 def sum_booking_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("flight_id").agg(
         F.sum("bookings").alias("bookings"), F.sum("issued").alias("issued"),
         F.min("first_booked_on").alias("first_booked_on"), F.max("last_booked_on").alias("last_booked_on"))
 
 
+FLIGHT_COUNTS = TableSpec("flight_booking_counts", _schema(
+    ("flight_id", T.StringType()), ("bookings", T.LongType()), ("issued", T.LongType()),
+    ("first_booked_on", T.DateType()), ("last_booked_on", T.DateType())), ("flight_id",), combine=sum_booking_counts)
+
+
 def add_bookings(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Add the micro-batch's counts per flight."""
     issued = F.coalesce(has_status("status", "EMITIDA"), F.lit(False)).cast("long")
     rows = non_null(batch, "flight_id").select(
         "flight_id", F.lit(1).cast("long").alias("bookings"), issued.alias("issued"),
         F.col("booked_on").alias("first_booked_on"), F.col("booked_on").alias("last_booked_on"))
-    add_batch(wh, FLIGHT_COUNTS, rows, batch_id, sum_booking_counts)
+    add_batch(wh, FLIGHT_COUNTS, rows, batch_id)
 
 
 def stream_booking_counts(wh: Warehouse, source: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     stream = parquet_stream(wh.spark, source, specs.BOOKINGS.schema, max_files_per_trigger)
     run_available(stream, checkpoint, lambda b, i: add_bookings(wh, b, i))
-    return sum_booking_counts(wh.read(FLIGHT_COUNTS))
+    return wh.read(FLIGHT_COUNTS)
 
 
 def bookings_stream_flight_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,10 +164,6 @@ def bookings_stream_flight_counts(spark: SparkSession, source_dir: str) -> DataF
 
 # Customer summary by upsert.
 
-SUMMARY_STATE = TableSpec("customer_summary_state", _schema(
-    ("customer_id", T.LongType()), ("name", T.StringType()), ("total_flights", T.IntegerType()),
-    ("top_destinations", T.StringType()), ("updated_at", T.TimestampNTZType())), ("customer_id",))
-SUMMARY_REJECTS = TableSpec("customer_summary_rejects", specs.CUSTOMER_ACTIVITY.schema)
 WIN_ORDER = ["updated_at", "total_flights", "name", "top_destinations"]
 
 
@@ -178,19 +171,32 @@ def last_activity(rows: DataFrame) -> DataFrame:
     return keep_last(rows, ["customer_id"], WIN_ORDER)
 
 
+SUMMARY_STATE = TableSpec("customer_summary_state", _schema(
+    ("customer_id", T.LongType()), ("name", T.StringType()), ("total_flights", T.IntegerType()),
+    ("top_destinations", T.StringType()), ("updated_at", T.TimestampNTZType())), ("customer_id",), combine=last_activity)
+SUMMARY_REJECTS = TableSpec("customer_summary_rejects", specs.CUSTOMER_ACTIVITY.schema)
+
+
 def merge_summary(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Add the micro-batch's last row per customer; rows without an id are set aside."""
+    """Upsert the micro-batch's customers into customer_summary; rows without an id are set aside.
+
+    The last activity of each customer is kept with its time, so a row that
+    arrives late never replaces a newer one.
+    """
     if not already_applied(wh, SUMMARY_REJECTS.name, batch_id):
         wh.append(SUMMARY_REJECTS, batch.where(F.col("customer_id").isNull()), batch_id)
-    add_batch(wh, SUMMARY_STATE, non_null(batch, "customer_id"), batch_id, last_activity)
+    known = non_null(batch, "customer_id")
+    add_batch(wh, SUMMARY_STATE, known, batch_id)
+    if not already_applied(wh, specs.CUSTOMER_SUMMARY.name, batch_id):
+        last = wh.read(SUMMARY_STATE).join(known.select("customer_id"), "customer_id", "left_semi")
+        wh.merge(specs.CUSTOMER_SUMMARY, label_customers(last), batch_id=batch_id)
 
 
 def stream_customer_summary(wh: Warehouse, source: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """The summary table is written once, when all available activity is merged."""
     stream = parquet_stream(wh.spark, source, specs.CUSTOMER_ACTIVITY.schema, max_files_per_trigger)
     run_available(stream, checkpoint, lambda b, i: merge_summary(wh, b, i))
-    return wh.write(specs.CUSTOMER_SUMMARY, label_customers(wh.read(SUMMARY_STATE)))
+    return wh.read(specs.CUSTOMER_SUMMARY)
 
 
 def customer_activity_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -202,9 +208,13 @@ def customer_activity_stream_upsert(spark: SparkSession, source_dir: str) -> Dat
 
 # Flight fact following the delay stream.
 
+def greatest_delay(rows: DataFrame) -> DataFrame:
+    return keep_last(rows, ["flight_id"], ["delay_id"])
+
+
 LAST_DELAYS = TableSpec("last_delay_state", _schema(
     ("flight_id", T.StringType()), ("delay_id", T.StringType()), ("reason", T.StringType()),
-    ("delay_minutes", T.IntegerType()), ("delay_date", T.DateType())), ("flight_id",))
+    ("delay_minutes", T.IntegerType()), ("delay_date", T.DateType())), ("flight_id",), combine=greatest_delay)
 
 
 def prepare_fact(wh: Warehouse, flights: DataFrame) -> None:
@@ -225,18 +235,16 @@ def _resolve(wh: Warehouse, flights: DataFrame, delays: DataFrame) -> DataFrame:
 def merge_fact_delays(wh: Warehouse, flights: DataFrame, batch: DataFrame, batch_id: int) -> None:
     if already_applied(wh, specs.FACT_FLIGHT.name, batch_id):
         return
-    add_batch(wh, LAST_DELAYS, non_null(batch, "flight_id"), batch_id,
-              lambda rows: keep_last(rows, ["flight_id"], ["delay_id"]))
+    add_batch(wh, LAST_DELAYS, non_null(batch, "flight_id"), batch_id)
     affected = non_null(batch, "flight_id").select("flight_id").distinct()
     touched = flights.join(affected, "flight_id", "left_semi")
     state = wh.read(LAST_DELAYS).join(affected, "flight_id", "left_semi") \
         .withColumn("reported_at", F.lit(None).cast("timestamp_ntz"))
-    redone = fact_rows(_resolve(wh, touched, state))
-    fact = wh.read(specs.FACT_FLIGHT)
+    redone = fact_rows(_resolve(wh, touched, state)).persist()
     # Affected flights are recomputed whole: accepted ones replace their row,
     # and a flight its new delay pushes out of range leaves the fact.
-    nxt = fact.join(affected, "flight_id", "left_anti").unionByName(redone)
-    wh.write(specs.FACT_FLIGHT, nxt, batch_id)
+    wh.merge(specs.FACT_FLIGHT, redone, affected.join(redone, "flight_id", "left_anti"), batch_id)
+    redone.unpersist()
 
 
 def stream_fact_delays(wh: Warehouse, flights: DataFrame, source: str, checkpoint: str,
