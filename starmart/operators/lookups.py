@@ -7,6 +7,8 @@ AQE turns into a broadcast once the real size is known.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +30,21 @@ def normalized_dimension(dim: DataFrame, label: str, key: str, norm) -> DataFram
     """One row per normal form of ``label``: the greatest key wins."""
     return dim.where(F.col(label).isNotNull()) \
         .groupBy(norm(F.col(label)).alias("_norm")).agg(F.max(key).alias(key))
+
+
+def lookup_skewed(rows: DataFrame, dim: DataFrame, key: str, values: Sequence[str], row_id: str, hot_share: float = 0.001) -> DataFrame:
+    """``rows`` with ``values`` of the member of equal ``key``, NULL without one.
+
+    For dimensions too large to broadcast.  Keys with over ``hot_share`` of the rows
+    number 1 / hot_share at most, so their members are broadcast.  Their rows, and
+    those without a key, then pass the shuffle under keys of their own, spread by
+    ``row_id``.  ``dim`` holds each key once; ``row_id`` is a column of ``rows``.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
+    hot = counts.where(F.col("_n") > hot_share * rows.agg(F.count("*")).scalar()).select(key)
+    members = dim.join(F.broadcast(hot), key, "left_semi").select(key, F.struct(*values).alias("_hot"))
+    marked = rows.join(F.broadcast(members), key, "left")
+    settled = F.col("_hot").isNotNull() | F.col(key).isNull()
+    marked = marked.withColumn("_key", F.when(settled, F.concat(F.lit("\u0000"), F.coalesce(row_id, F.lit("")))).otherwise(F.col(key)))
+    found = marked.join(dim.select(F.col(key).alias("_key"), F.struct(*values).alias("_cold")), "_key", "left")
+    return found.select(*rows.columns, *(F.coalesce(f"_hot.{v}", f"_cold.{v}").alias(v) for v in values))

@@ -59,13 +59,23 @@ def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                              "_total as total_rows")
 
 
+def unmatched_keys(child: DataFrame, parent: DataFrame, fk: str | Sequence[str],
+                   pk: str | Sequence[str] | None = None) -> DataFrame:
+    """Distinct non-NULL foreign keys that match no parent key exactly.
+
+    Only distinct keys are joined, so a key that many rows share counts once.
+    """
+    fks = [fk] if isinstance(fk, str) else list(fk)
+    pks = fks if pk is None else ([pk] if isinstance(pk, str) else list(pk))
+    keys = child.select(*fks).dropna().distinct()
+    return keys.join(parent.select(*[F.col(p).alias(f) for p, f in zip(pks, fks)]), fks, "left_anti")
+
+
 def check_foreign_key(child: DataFrame, parent: DataFrame, fk: str | Sequence[str],
                       pk: str | Sequence[str] | None = None) -> DataFrame:
-    """Child rows whose non-NULL foreign key matches no parent key exactly."""
+    """Child rows whose non-NULL foreign key matches no parent key exactly.
+
+    Unmatched keys are few in most tables, so Spark can send them to the child's rows.
+    """
     fks = [fk] if isinstance(fk, str) else list(fk)
-    pks = fks if pk is None else ([pk] if isinstance(pk, str) else list(pk))
-    src = child
-    for c in fks:
-        src = src.where(F.col(c).isNotNull())
-    parent_keys = parent.select(*[F.col(p).alias(f) for p, f in zip(pks, fks)]).distinct()
-    return src.join(parent_keys, fks, "left_anti")
+    return child.join(unmatched_keys(child, parent, fk, pk), fks, "left_semi")

@@ -226,9 +226,12 @@ def _one_dimension(spark: SparkSession, source_dir: str, table: str) -> DataFram
 
 
 def dim_date_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar dimension for 2025 and 2026."""
-    wh = fresh_warehouse(spark, "dim_date")
-    load_dimensions(wh, Sources(spark, source_dir).flights, None, tables=("dim_date",))
+    """The calendar dimension for 2025 and 2026.  Flights dated outside it, or not
+    at all, are written to dim_date_rejects: the fact load will refuse them."""
+    wh, flights = fresh_warehouse(spark, "dim_date"), Sources(spark, source_dir).flights
+    load_dimensions(wh, flights, None, tables=("dim_date",))
+    inside = F.coalesce(F.col("departure_date").between(CALENDAR_START, CALENDAR_END), F.lit(False))
+    wh.write("dim_date_rejects", flights.where(~inside).select("flight_id", "departure_date"))
     return wh.read(specs.DIM_DATE)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import specs
-from starmart.operators.quality import length_checks, problems_column
+from starmart.operators.quality import length_checks, problems_column, unmatched_keys
 from starmart.plans.common import fresh_warehouse
 from starmart.sources.tables import Sources
 from starmart.sources.warehouse import Warehouse
@@ -21,11 +21,8 @@ from starmart.sources.warehouse import Warehouse
 
 def unknown_reference(df: DataFrame, parent: DataFrame, fk: str, pk: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the non-NULL ``fk`` equals no ``pk`` exactly."""
-    keys = parent.where(F.col(pk).isNotNull()).select(F.col(pk).alias(fk)).distinct() \
-        .withColumn(f"_{flag}_hit", F.lit(True))
-    j = df.join(keys, fk, "left")
-    return j.withColumn(flag, F.col(fk).isNotNull() & F.col(f"_{flag}_hit").isNull()) \
-        .drop(f"_{flag}_hit")
+    unknown = unmatched_keys(df, parent, fk, pk).withColumn(flag, F.lit(True))
+    return df.join(unknown, fk, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def checked(df: DataFrame, checks: dict[str, Column], columns: list[str]) -> DataFrame:

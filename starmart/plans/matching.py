@@ -15,9 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import specs
 from starmart.functions.text import country_match_form, name_match_form
 from starmart.operators.graph import connected_components
+from starmart.plans.common import fresh_warehouse
 from starmart.sources.tables import Sources
+from starmart.sources.warehouse import Warehouse
+from starmart.specs import I, L, S, TableSpec
 
 
 def edit_keys(s: Column) -> Column:
@@ -41,9 +45,10 @@ def match_groups(customers: DataFrame) -> DataFrame:
         F.coalesce(country_match_form("country"), F.lit("\u0000")).alias("_country"),
         F.coalesce(F.col("age").cast("string"), F.lit("\u0000")).alias("_age")) \
         .where(F.col("_name").isNotNull() & F.col("customer_id").isNotNull())
-    keys = forms.select("customer_id", "_country", "_age", F.explode(edit_keys(F.col("_name"))).alias("_k")) \
-        .select("customer_id", "_country", "_age", "_k.*")
-    block = ["_country", "_age", "key"]
+    keys = forms.select("customer_id", "_country", "_age", F.explode(edit_keys(F.col("_name"))).alias("_k"))
+    # Two hashes of 64 bits stand for country, age and key, so no names are shuffled.
+    keys = keys.select("customer_id", "_k.whole", F.xxhash64("_country", "_age", "_k.key").alias("_h1"), F.xxhash64("_k.key", "_age", "_country").alias("_h2"))
+    block = ["_h1", "_h2"]
     heads = keys.groupBy(*block).agg(F.min(F.when(F.col("whole"), F.col("customer_id"))).alias("_head")) \
         .where(F.col("_head").isNotNull())
     links = keys.join(heads, block).where(F.col("customer_id") != F.col("_head")) \
@@ -57,3 +62,45 @@ def match_groups(customers: DataFrame) -> DataFrame:
 def fuzzy_customer_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer records linked into groups that probably describe one person."""
     return match_groups(Sources(spark, source_dir).customers)
+
+
+CUSTOMER_MASTER = TableSpec(
+    "customer_master", specs._schema(("person_id", S), ("records", L), ("name", S), ("country", S), ("age", I), ("bookings", L)), ("person_id",))
+RECORD_PERSON = TableSpec("customer_record_person", specs._schema(("record_id", S), ("person_id", S)), ("record_id",))
+
+
+def customer_records(customers: DataFrame, registrations: DataFrame) -> DataFrame:
+    """(customer_id, name, country, age) of registered customers and of people
+    registered by phone, whose id is their registration number in plain digits."""
+    phoned = registrations.select(F.col("registration_id").cast("string").alias("customer_id"), "name", "country", "age")
+    return customers.select("customer_id", "name", "country", "age").unionByName(phoned)
+
+
+def load_customer_master(wh: Warehouse, customers: DataFrame, registrations: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Write which person each record belongs to, and one master row per person.
+
+    A person's id is the smallest of its record ids; name, country and age are the
+    first that is not NULL by ascending id.  Bookings are counted per customer
+    before they meet the records, so an agency account is one row.
+    """
+    records = customer_records(customers, registrations)
+    groups = match_groups(records).select("customer_id", "match_group")
+    persons = records.select("customer_id").join(groups, "customer_id", "left") \
+        .select(F.col("customer_id").alias("record_id"), F.coalesce("match_group", "customer_id").alias("person_id"))
+    wh.merge(RECORD_PERSON, persons)
+    booked = bookings.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count("*").alias("n"))
+    own = customers.select("customer_id").join(booked, "customer_id")
+    rows = records.join(wh.read(RECORD_PERSON).withColumnRenamed("record_id", "customer_id"), "customer_id").join(own, "customer_id", "left")
+
+    def first(column: str) -> Column:
+        return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("customer_id"))).alias(column)
+
+    wh.merge(CUSTOMER_MASTER, rows.groupBy("person_id").agg(
+        F.count("*").alias("records"), first("name"), first("country"), first("age"), F.coalesce(F.sum("n"), F.lit(0)).alias("bookings")))
+    return wh.read(CUSTOMER_MASTER)
+
+
+def customer_master_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One master record per person, with the bookings of all their accounts."""
+    s = Sources(spark, source_dir)
+    return load_customer_master(fresh_warehouse(spark, "customer-master"), s.customers, s.customer_registrations, s.bookings)

@@ -78,8 +78,11 @@ CUSTOMER_ACTIVITY = TableSpec(
     (),
     {"name": 100})
 
+CUSTOMER_REGISTRATIONS = TableSpec(
+    "customer_registrations", _schema(("registration_id", L), ("name", S), ("country", S), ("age", I)), ("registration_id",))
+
 SOURCES = {s.name: s for s in (FLIGHTS, FLIGHT_UPDATES, CUSTOMERS, BOOKINGS, DELAYS,
-                               CREW, CUSTOMER_ACTIVITY)}
+                               CREW, CUSTOMER_ACTIVITY, CUSTOMER_REGISTRATIONS)}
 
 # Warehouse tables of the star schema.
 BY = T.ByteType()
