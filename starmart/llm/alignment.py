@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import spread
+from starmart.llm.arrays import frugal, spread
 from starmart.llm.tokens import PATTERN
 from starmart.session import scratch_path
 
@@ -256,6 +256,7 @@ def align(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "tex
     id_type = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
 
+    @frugal
     def first_pass(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, task, number = Pair(*files.value), TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -279,6 +280,7 @@ def align(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "tex
             if held:
                 yield _batch([(ids[k], *f) for k, f in zip(held, _whole_texts(pair, [texts[k] for k in held], groups))], schema.names, schema)
 
+    @frugal
     def encode_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = Pair(*files.value)
         for batch in batches:
@@ -293,6 +295,7 @@ def align(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "tex
             whole = join(pair, whole, _row_fragment(r))
         return pa.Table.from_pylist([{"key": rows[0]["key"], "part": rows[0]["part"] // FAN_IN, **_fragment_row(whole)}])
 
+    @frugal
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
@@ -319,6 +322,7 @@ def align(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "tex
         whole = long.where("part = 0").select("id", "key").join(spark.read.parquet(f"{folder}/long_texts"), "key")
         aligned = aligned.unionByName(whole.select("id", *FIELDS))
 
+    @frugal
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, times = np.zeros(0, link_type), NOTHING
         for batch in batches:
@@ -335,6 +339,7 @@ def align(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "tex
     np.maximum.at(highest, links % n_pieces, times)
     shared = spark.sparkContext.broadcast((links, times, times == highest[links % n_pieces]))
 
+    @frugal
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, times, best = shared.value
         for batch in batches:

@@ -8,13 +8,18 @@ and carriage return.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+#: Longer ranges get a cryptographic hash: sums modulo 2**64 agree for some regular strings of about 1,000 values.
+LONG_RANGE = 256
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -48,13 +53,34 @@ def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[base]
 
 
+def frugal(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, with its freed memory given back at the end of a task.
+
+    Spark keeps Python workers for later tasks; without this each one holds on to
+    the most memory that any task in it ever used.
+    """
+
+    @functools.wraps(run)
+    def inner(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        _powers.clear()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return inner
+
+
 class RangeHash:
     """64-bit hashes of any range of ``values`` from prefix polynomial sums.
 
-    Equal ranges hash alike wherever they stand.  The base must be odd.
+    Equal ranges hash alike wherever they stand.  The base must be odd.  Calls
+    settle ranges over LONG_RANGE by a cryptographic hash of their values; ``raw``
+    and ``windows`` do not.
     """
 
     def __init__(self, values: np.ndarray, base: int = 0x9E3779B97F4A7C15):
+        self._values = values
         power, self._inverse = _power_tables(base, len(values))
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * power[: len(values)], out=self._sums[1:])
@@ -63,7 +89,10 @@ class RangeHash:
         return (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix(self.raw(starts, ends))
+        out = mix(self.raw(starts, ends))
+        for i in np.flatnonzero(ends - starts > LONG_RANGE):
+            out[i] = int.from_bytes(hashlib.blake2b(self._values[starts[i]:ends[i]], digest_size=8).digest(), "little")
+        return out
 
     def windows(self, width: int) -> np.ndarray:
         """Hashes of every run of ``width`` values."""

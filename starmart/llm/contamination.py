@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from starmart.llm.arrays import RangeHash, Words, chunks, window_starts
+from starmart.llm.arrays import RangeHash, Words, chunks, frugal, window_starts
 
 SEED = 3
 FILTER_BITS = 22
@@ -88,6 +88,7 @@ def _passages(docs: DataFrame, doc_id: str, text: str, seeds: np.ndarray, margin
     shared = spark.sparkContext.broadcast(np.sort(seeds))
     id_type = docs.schema[doc_id].dataType.simpleString()
 
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         mask = np.uint64((1 << FILTER_BITS) - 1)
@@ -162,6 +163,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
 
 
 def _score(passages: DataFrame, types: tuple[str, str], item_type: pa.DataType, shared, min_score: float) -> DataFrame:
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words, items_of = shared.value
         for batch in batches:

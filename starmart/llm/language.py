@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrays import frugal
+
 SLOT_BITS = 16
 CHUNK_CHARS = 1 << 20
 UNKNOWN = "und"
@@ -71,6 +73,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", max_r
     share = min(1.0, max_rows / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000)
 
+    @frugal
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         texts_of: dict[str, int] = {}
@@ -129,6 +132,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     names, at = docs.columns, docs.columns.index(text)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, scores = classify(batch.column(at).to_pylist(), shared.value)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starmart.llm.arrays import RangeHash, Words, covered, repeated
+from starmart.llm.arrays import RangeHash, Words, covered, frugal, repeated
 from starmart.llm.repeats import Passages, flags_of, with_repeats
 
 WIDTH = 50
@@ -60,6 +60,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     document without an id stays whole and removes nothing.
     """
 
+    @frugal
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, kept = [], [], []

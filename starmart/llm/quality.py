@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import BYTE_VALUES, RangeHash, Words, chunks, covered, mix, per_text, repeated, window_starts
+from starmart.llm.arrays import BYTE_VALUES, RangeHash, Words, chunks, covered, frugal, mix, per_text, repeated, window_starts
 
 REPEAT_WINDOW = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
@@ -80,6 +80,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     keep = [f for f in docs.schema.fields if f.name != text and f.name not in COUNTS]
 
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [_count(data, offsets) for _, _, data, offsets in chunks(batch.column(len(keep)))]

@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from starmart.llm.arrays import spread
+from starmart.llm.arrays import frugal, spread
 
 #: The split pattern of the byte_bpe vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -204,6 +204,7 @@ def tokenize(docs: DataFrame, ranks_path: str | None = None, text: str = "text",
     kept = docs.schema.fields[:-1]
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, path))
 
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(shared.value))
         for batch in batches:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import Words
+from starmart.llm.arrays import Words, frugal
 
 STEM_LENGTHS = (4, 10)
 FUZZY_LENGTH = 5
@@ -172,6 +172,7 @@ def _codes(docs: DataFrame, text: str, stems: list[str]) -> DataFrame:
     names = docs.columns
     at = names.index(text)
 
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(stems)
         for batch in batches:
