@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import BYTE_VALUES, SPACE, RangeHash, chunks, mix
+from starmart.llm.arrays import BYTE_VALUES, SPACE, RangeHash, chunks, frugal, mix
 
 SLOT_BITS = 18
 SHARDS = 4
@@ -103,6 +103,12 @@ class Leader:
         self.n[slots] = n + gradient * gradient
 
 
+def draw(labels: DataFrame, key: str = "doc_id", max_rows: int = 20_000) -> DataFrame:
+    """About ``max_rows`` rows, drawn by the hash of ``key``: few enough to broadcast."""
+    share = min(1.0, max_rows / max(1, labels.count()))
+    return labels.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "quality", max_rows: int = 20_000) -> Model:
     """Weights from about ``max_rows`` of the labelled texts, drawn by hash.
 
@@ -115,12 +121,13 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", max_row
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).dropna()
     share = min(1.0, max_rows / max(1, rows.count()))
     key = F.xxhash64("text")
-    sample = rows.where(F.pmod(key, F.lit(1_000_000)) < share * 1_000_000).groupBy(key.alias("key"), "label").agg(F.first("text").alias("text")) \
-        .repartition(SHARDS, "key").sortWithinPartitions("key", "label").select("text", "label").checkpoint()
+    sample = rows.withColumn("key", key).where(F.pmod("key", F.lit(1_000_000)) < share * 1_000_000).repartition(SHARDS, "key") \
+        .groupBy("key", "label").agg(F.first("text").alias("text")).sortWithinPartitions("key", "label").select("text", "label").checkpoint()
     state = Leader()
     for _ in range(ROUNDS):
         shared = spark.sparkContext.broadcast((state.z, state.n))
 
+        @frugal
         def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             leader, seen = Leader(*(x.copy() for x in shared.value)), 0
             for batch in batches:
@@ -156,6 +163,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     kept = [f for f in docs.schema.fields if f.name != text]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:

@@ -104,7 +104,7 @@ def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
     held_out = F.coalesce(_id_remainder(3) == 1, F.lit(False))
     learned = labels.where(~held_out).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    model = classifier.fit(docs.select("doc_id", "text").join(learned, "doc_id"))
+    model = classifier.fit(docs.select("doc_id", "text").join(F.broadcast(classifier.draw(learned)), "doc_id"))
     return classifier.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model) \
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
