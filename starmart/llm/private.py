@@ -27,7 +27,7 @@ PHONES = [
 NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+"
 NAME = rf"{NAME}(?:['’-]?{NAME}){{0,4}}"  # McDonald, O'Brien, Smith-Jones
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "card": r"(?<![\w.+-])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?![\w-])",
     "phone": rf"(?<![\w.+-])(?:{'|'.join(PHONES)})(?![\w-])",
