@@ -26,10 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import BYTE_VALUES, RangeHash, Words, chunks, mix, repeated, spread, window_starts
+from starmart.llm.arrays import BYTE_VALUES, RangeHash, Words, chunks, frugal, mix, repeated, spread, window_starts
+from starmart.operators.lookups import estimated_bytes
 
 FLUSH_ENTRIES = 1 << 20
 FLUSH_BYTES = 1 << 22
+#: A bucket is held whole by one task, so their number grows with the corpus.
+BUCKET_BYTES = 1 << 21
+UNKNOWN_BYTES = 1 << 60
 
 
 @dataclass
@@ -58,6 +62,12 @@ def _ordered(p: Passages) -> Passages:
     return p.take(order[new])
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """Buckets for the size that Spark estimates; four per shuffle partition where it knows none."""
+    partitions, size = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), estimated_bytes(docs)
+    return 4 * partitions if size >= UNKNOWN_BYTES else max(partitions, size // BUCKET_BYTES)
+
+
 #: Gets passages whose gram another one shares; returns flags of the windows, passage after passage, that repeat an earlier one.
 Method = Callable[[Passages, int], np.ndarray]
 
@@ -131,6 +141,7 @@ def _shared_grams(docs: DataFrame, buckets: int, width: int, gram: int, words: b
         key[order[third]] = doc[order[third]] % buckets
         return pa.RecordBatch.from_arrays(pack(key, [hashes, doc, at.astype(np.int32), settled]), ["bucket", "gram", "doc", "at", "settled"])
 
+    @frugal
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         size = 0
@@ -168,7 +179,7 @@ def _collapse(p: Passages, within: bool) -> tuple[np.ndarray, np.ndarray]:
     in the earliest document stay.  Bytes are compared, not only hashes.
     """
     begins = np.cumsum(p.size) - p.size
-    key = RangeHash(BYTE_VALUES[p.data])(begins, begins + p.size) + mix(p.size.astype(np.uint64))
+    key = mix(RangeHash(BYTE_VALUES[p.data]).raw(begins, begins + p.size)) + mix(p.size.astype(np.uint64))
     _, first, group = np.unique(key, return_index=True, return_inverse=True)
     first = first[group]
     later = np.flatnonzero((first != np.arange(len(first))) & (p.size == p.size[first]) & (within | (p.doc != p.doc[first])))
@@ -197,6 +208,7 @@ def _repeated_spans(marked: DataFrame, buckets: int, width: int, gram: int, word
         return pa.RecordBatch.from_arrays(
             pack(key, [q.doc, q.start.astype(np.int32), q.count.astype(np.int32), q.gram, size.astype(np.int32)], (size, q.data[:begins])), fields)
 
+    @frugal
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Passages] = []
         total = 0
@@ -213,8 +225,9 @@ def _repeated_spans(marked: DataFrame, buckets: int, width: int, gram: int, word
                 starts, places = starts[live], places[live]
                 if not len(starts):
                     continue
-                # A passage is a run of neighbouring windows with one gram.
-                cut = np.concatenate(([True], (places[1:] != places[:-1]) | (starts[1:] != starts[:-1] + 1), [True]))
+                # A passage is a run of neighbouring windows with equal grams, in one place or in several.
+                same = (hashes[places[1:]] == hashes[places[:-1]]) & (starts[1:] == starts[:-1] + 1)
+                cut = np.concatenate(([True], ~same, [True]))
                 edges = np.flatnonzero(cut)
                 head, count = starts[edges[:-1]], np.diff(edges)
                 text = np.searchsorted(bounds, head, "right") - 1
@@ -259,8 +272,7 @@ def _repeated_spans(marked: DataFrame, buckets: int, width: int, gram: int, word
 
 def with_repeats(docs: DataFrame, doc_id: str, text: str, width: int, gram: int, words: bool, within: bool, method: Method) -> DataFrame:
     """(id, text, spans): every document, with the spans of its repeated windows."""
-    spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs)
     rows = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
     known = rows.where(F.col("id").isNotNull())
     marks = _shared_grams(known, buckets, width, gram, words)

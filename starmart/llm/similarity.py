@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import BYTE_VALUES, RangeHash, Words, chunks, mix, spread, window_starts
-from starmart.llm.repeats import FLUSH_ENTRIES, pack, unpack
+from starmart.llm.arrays import BYTE_VALUES, RangeHash, Words, chunks, frugal, mix, spread, window_starts
+from starmart.llm.repeats import FLUSH_ENTRIES, bucket_count, pack, unpack
 from starmart.operators.graph import connected_components
 
 SLOT_BITS = 18
@@ -77,6 +77,7 @@ def _signatures(keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 def _summaries(rows: DataFrame, size: int) -> DataFrame:
     """A row per document (id, n, a, b), and per task the counts of shingles by slot."""
 
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "n", "a", "b", "part", "counts"]
         total = np.zeros(1 << SLOT_BITS, np.int64)
@@ -150,6 +151,7 @@ def _shared_prefixes(rows: DataFrame, frequency: np.ndarray, size: int, percent:
         key = np.where(settled, a % buckets, (token % np.uint64(buckets)).astype(np.int64))
         return pa.RecordBatch.from_arrays(pack(key, [token, a, m.astype(np.uint8), settled]), ["bucket", "token", "a", "m", "settled"])
 
+    @frugal
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         total = 0
@@ -181,6 +183,7 @@ def _shared_prefixes(rows: DataFrame, frequency: np.ndarray, size: int, percent:
 def _with_sets(rows: DataFrame, size: int) -> DataFrame:
     """(id, set): each document's sorted shingle hashes as bytes."""
 
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column(1)):
@@ -201,6 +204,7 @@ def _similar(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Data
     """The pairs (x, y) whose sets are similar enough, by exact intersection."""
     sets = _sets_of(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), rows, size)
 
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -296,6 +300,7 @@ def _pairs_by_difference(members: DataFrame, rows: DataFrame, frequency: np.ndar
     parity = [f"p{i}" for i in range(PARITY_WORDS)]
     names = ["id", "component", "centre", "token", "short", "outside", "n", "d", *parity]
 
+    @frugal
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, lengths, facts = [], [], []
@@ -366,7 +371,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     summaries = _summaries(rows, size)
     documents = summaries.where("part is null").select("id", "n", "a", "b")
     classes = documents.where("n > 0 and id is not null").groupBy("a", "b", "n").agg(F.min("id").alias("id"))
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs)
     frequency = _frequencies(summaries)
     tokens = _shared_prefixes(rows.where(F.col("id").isNotNull()), frequency, size, percent, buckets)
     postings = tokens.join(classes.select("a", "n", "id"), "a").select("token", "id", "m", "n").checkpoint()

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starmart.llm.arrays import BYTE_VALUES, RangeHash, runs
+from starmart.llm.arrays import BYTE_VALUES, RangeHash, frugal, runs, spread
 from starmart.llm.repeats import Passages, flags_of, with_repeats
 
 WIDTH = 100
@@ -38,7 +38,17 @@ def _sort(data: np.ndarray, hashes: RangeHash, starts: np.ndarray, width: int) -
     the first place of each one's run of equal first bytes.
 
     Runs of equal leading bytes come from a plain sort; a mergesort orders each.
+    Two blocks that are in order already stay as they are, so long runs of one
+    byte take few steps.
     """
+
+    def precedes(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Whether suffix one comes before suffix two, by index if equal."""
+        a, b = starts[one], starts[two]
+        same = _agreement(hashes, a, b, width)
+        end = np.minimum(same, width - 1)
+        return np.where(same == width, one < two, data[a + end] < data[b + end])
+
     lead = min(8, width)
     key = np.zeros(len(starts), np.uint64)
     for i in range(lead):
@@ -52,6 +62,10 @@ def _sort(data: np.ndarray, hashes: RangeHash, starts: np.ndarray, width: int) -
         at = np.flatnonzero(tail - head > block)
         if not len(at):
             return order, head
+        first = at[(at - head[at]) % (2 * block) == 0]
+        first = first[first + block < tail[first]]
+        first = first[~precedes(order[first + block - 1], order[first + block])]
+        at = spread(first, np.minimum(2 * block, tail[first] - first))
         own = (at - head[at]) // block
         low = np.minimum(head[at] + (own ^ 1) * block, tail[at])
         high, first = np.minimum(low + block, tail[at]), low.copy()
@@ -59,11 +73,7 @@ def _sort(data: np.ndarray, hashes: RangeHash, starts: np.ndarray, width: int) -
         for _ in range(block.bit_length()):
             open_ = np.flatnonzero(low < high)
             middle = (low[open_] + high[open_]) // 2
-            other = order[middle]
-            a, b = starts[other], starts[me[open_]]
-            same = _agreement(hashes, a, b, width)
-            end = np.minimum(same, width - 1)
-            before = np.where(same == width, other < me[open_], data[a + end] < data[b + end])
+            before = precedes(order[middle], me[open_])
             low[open_] = np.where(before, middle + 1, low[open_])
             high[open_] = np.where(before, high[open_], middle)
         order[head[at] + (own & ~1) * block + (at - head[at]) % block + low - first] = me
@@ -97,6 +107,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     stays whole and removes nothing.
     """
 
+    @frugal
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, count, kept = [], [], [], []

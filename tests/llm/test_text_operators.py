@@ -283,3 +283,35 @@ def test_bound_of_alignment_scores():
         bounds = most(passage, np.concatenate(items), np.array([len(i) for i in items]))
         assert all(align(passage[None], item[None])[0] <= max(b, 0) for item, b in zip(items, bounds))
         assert bounds.tolist() == [max(sum(1 if w in passage else -1 for w in item[a:b]) for b in range(len(item) + 1) for a in range(b)) for item in items]
+
+
+def _regular_words(size=2048):
+    """Two different words, made up so that sums modulo 2**64 over them agree."""
+    one = "".join("ab"[i.bit_count() & 1] for i in range(size))
+    return one, one.translate(str.maketrans("ab", "ba"))
+
+
+def test_regular_long_words_are_told_apart(spark):
+    one, two = _regular_words()
+    rest = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, f"{one} {rest}\n{one}"), (2, f"{two} {rest}\n{two}")], "doc_id bigint, text string")
+    removed = {r.doc_id: r.n_removed for r in remove_repeated_passages(docs, width=61).collect()}
+    assert removed == {1: 0, 2: 0}
+    single = spark.createDataFrame([(1, one), (2, two), (3, f"{one}\n{two}")], "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(single, size=3, percent=90).collect()} == {1: 1, 2: 2, 3: 3}
+    assert {r.doc_id: r.n_dup_lines for r in measure(single).collect()} == {1: 0, 2: 0, 3: 0}
+
+
+def test_long_runs_of_one_byte(spark):
+    n = 3_000_000
+    docs = spark.createDataFrame([(1, "a" * n), (2, "xy" * 300 + "a" * 500)], "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in remove_repeated_bytes(docs).collect()}
+    assert got[1] == (n - 1, b"a")
+    # The second text's run of a's is known from the first; of the pairs xy the first stays.
+    assert got[2] == (598 + 500, b"xy")
+
+
+def test_host_name_of_many_labels(spark):
+    docs = spark.createDataFrame([(1, "write to someone@" + "a." * 20_000 + "com now"), (2, "ada@one.example.org")], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in pseudonymize(docs, "key").collect()}
+    assert "ada@" not in got[2] and len(got) == 2
