@@ -53,20 +53,26 @@ def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[base]
 
 
+def release() -> None:
+    """Drop the power tables and give freed memory back to the system."""
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def frugal(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``run``, with its freed memory given back at the end of a task.
 
     Spark keeps Python workers for later tasks; without this each one holds on to
-    the most memory that any task in it ever used.
+    the most memory that any task in it ever used.  The wrapper refers to nothing
+    large, since it is sent to every task.
     """
 
     @functools.wraps(run)
     def inner(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
-        _powers.clear()
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        release()
 
     return inner
 
