@@ -19,6 +19,13 @@ from starmart.llm.tokens import tokenize
 from starmart.session import checkpoint_dir, scratch_path
 
 SURROGATE_KEY = "documents"
+#: Rows that Spark sends to Python at once.  Texts are long, and executors keep buffers for the largest batch they ever sent.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    checkpoint_dir(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def with_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -26,33 +33,34 @@ def with_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
     If no text has a language to learn from, they stay missing.
     """
-    checkpoint_dir(spark)
+    prepare(spark)
     written = identify(docs, train(docs)).where(F.col("text").rlike(r"\p{L}"))
     return written.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the document of smallest id in each group of near duplicates, once."""
-    checkpoint_dir(spark)
+    prepare(spark)
     others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents that hold a copy of a benchmark item, edited or not."""
-    checkpoint_dir(spark)
+    prepare(spark)
     copies = find_contamination(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
     return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def with_surrogates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replaces personal data in the texts."""
-    checkpoint_dir(spark)
+    prepare(spark)
     return pseudonymize(docs, SURROGATE_KEY).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each text; ``intact`` tells that they decode to it."""
+    prepare(spark)
     encoded = tokenize(docs, digests=True)
     intact = F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", intact.alias("intact"))
