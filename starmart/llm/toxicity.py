@@ -49,6 +49,8 @@ def learn_lexicon(sample: DataFrame, max_terms: int = 200, evidence: float = 16.
     A stem must beat chance by ``evidence`` nats (Chernoff bound of the binomial
     tail) and stand in ``min_share`` of the toxic texts, so that a group of near
     copies does not make its own words a mark.  Of nested stems the shortest that gains clearly more texts stays.
+    Words under four letters are too often part of others to be stems.  At most
+    ``max_terms`` stems are kept, those of most toxic texts.
     """
     totals = sample.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     if not totals["t"] or totals["t"] == totals["n"]:
@@ -195,14 +197,14 @@ def _codes(docs: DataFrame, text: str, stems: list[str]) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", max_rows: int = 20_000) -> Model:
-    """Lexicon and weights from at most about ``max_rows`` labelled rows.
+def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", max_rows: int = 20_000, max_terms: int = 200) -> Model:
+    """Lexicon of up to ``max_terms`` stems, and weights, from at most about ``max_rows`` labelled rows.
 
     Rows without a text or label are left out.  Without both classes nothing is
     learned and every score is the smoothed share of toxic rows.
     """
     sample = _sample(labelled, text, toxic, max_rows).select("text", "toxic").checkpoint()
-    stems = learn_lexicon(sample)
+    stems = learn_lexicon(sample, max_terms)
     matched = _codes(sample, "text", stems)
     counts = matched.select("toxic", F.explode(F.when(F.size("codes") > 0, F.col("codes")).otherwise(F.array(F.lit(-1)))).alias("code")) \
         .groupBy("toxic", "code").count().collect()
