@@ -238,10 +238,28 @@ def test_surrogates_keep_layout_and_identity(spark, nothing):
 def test_phones_and_names_of_many_forms_are_replaced(spark, entity):
     got = pseudonymize(spark.createDataFrame([(1, f"Ask {entity}, please")], "doc_id int, text string"), "k").first()
     assert got.n_entities == 1 and entity not in got.text
-    layout = re.sub(r"\d", r"\\d", re.escape(entity)) if entity[-1].isdigit() else entity.split()[0] + r" \w+ \w+"
+    layout = re.sub(r"\d", r"\\d", re.escape(entity)) if entity[-1].isdigit() else entity.split()[0] + r" \w+" * entity.count(" ")
     assert re.fullmatch(f"Ask {layout}, please", got.text)
 
 
+def test_one_person_keeps_one_family_name(spark):
+    # Invented people.
+    texts = ["Mr John Smith came. Mr Smith left, Mrs. Smith stayed.", "Dr. Jane Doe met Mr James Smith and Mr John Smith"]
+    first, second = (r.text for r in pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k").orderBy("doc_id").collect())
+    given, family = re.fullmatch(r"Mr (\w+) (\w+) came\. Mr \2 left, Mrs\. \2 stayed\.", first).groups()
+    other = re.fullmatch(rf"Dr\. \w+ (\w+) met Mr ([\w-]+) {family} and Mr {given} {family}", second)
+    assert other[1] not in ("Doe", family) and other[2] != given and family != "Smith"
+
+
+def test_other_numbers_stay(spark):
+    # Invented numbers; the last two are a card and a phone number.
+    texts = ["at 1700000000000 ms", "order 4111111111111112", "rows 1200 1300 1400", "sum 123.456.789", "card 4111111111111111", "tel. 1200 1300 1400"]
+    got = {r.doc_id: r for r in pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k").collect()}
+    assert [got[i].text for i in range(4)] == texts[:4] and [got[i].n_entities for i in range(6)] == [0, 0, 0, 0, 1, 1]
+    card = got[4].text.split()[1]
+    assert card != "4111111111111111" and spark.range(1).select(F.call_function("luhn_check", F.lit(card))).first()[0]
+
+
 def test_surrogates_stay_distinct_in_a_crowded_format(spark):
     rows = spark.range(300).select(F.lit("card").alias("kind"), F.format_string("1%03d", "id").alias("normal"))
     got = assign_surrogates(rows.where("id % 3 = 0"), "k")
