@@ -4,6 +4,7 @@ Every run of SEED words of an item is a seed.  One pass over the texts finds the
 passages around any seed, and each passage meets all items that it shares a seed
 with.  A word-level Smith-Waterman alignment then scores each pair as a share of
 the item; only pairs whose common words are too few for ``min_score`` skip it.
+In scripts written without spaces each character counts as a word.
 
 Items are a query set: they are broadcast in blocks of ``block_words`` words, one
 pass over the texts per block, so a benchmark of any size fits in memory.
@@ -31,8 +32,12 @@ ALIGN_CELLS = 1 << 20
 SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
 def _lower(column: pa.Array) -> pa.Array:
-    return pc.utf8_lower(column.cast(pa.large_string()))
+    """Texts in lower case, with spaces around each character of an unspaced script."""
+    return pc.replace_substring_regex(pc.utf8_lower(column.cast(pa.large_string())), UNSPACED, r" \1 ")
 
 
 def _seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

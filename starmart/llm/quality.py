@@ -7,7 +7,8 @@ exact (Clopper-Pearson) upper bound on the share of good documents rejected
 passes the limit.  That fixed order needs no correction within a rule; across
 rules and strata the error is split evenly (Bonferroni).  ``judge`` applies
 them.  A stratum with too few labels to prove a cutoff gets none, so its
-documents are only subject to the base rule.
+documents are only subject to the base rule.  The bound needs independent draws, so
+labelled copies of one text count as one.
 """
 
 from __future__ import annotations
@@ -103,24 +104,34 @@ def _ratio(rule: str) -> F.Column:
     return F.col(over) / F.greatest(F.col(under), F.lit(1))
 
 
+def at_most(k: int, n: int, p: float) -> float:
+    """The probability of ``k`` or fewer hits in ``n`` draws of chance ``p``, for k <= n * p.
+
+    Terms are added from the greatest down until they no longer count, which takes
+    about as many as the square root of ``n``.
+    """
+    if k >= n or p <= 0:
+        return 1.0
+    if p >= 1:
+        return 0.0
+    total = term = 1.0
+    for i in range(k, 0, -1):
+        term *= i * (1 - p) / ((n - i + 1) * p)
+        total += term
+        if term < 1e-17 * total:
+            break
+    return min(1.0, total * exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * log(p) + (n - k) * log1p(-p)))
+
+
 def upper_bound(k: int, n: int, error: float) -> float:
     """The largest share p for which k or fewer hits in n draws still have
     probability ``error``: the exact one-sided binomial bound."""
     if k >= n:
         return 1.0
-
-    def at_most_k(p: float) -> float:
-        if p <= 0:
-            return 1.0
-        terms = [lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) + i * log(p) + (n - i) * log1p(-p)
-                 for i in range(k + 1)]
-        top = max(terms)
-        return exp(top) * sum(exp(t - top) for t in terms)
-
     low, high = k / n, 1.0
     for _ in range(50):
         mid = (low + high) / 2
-        low, high = (mid, high) if mid < 1 and at_most_k(mid) > error else (low, mid)
+        low, high = (mid, high) if at_most(k, n, mid) > error else (low, mid)
     return high
 
 
@@ -141,7 +152,8 @@ def calibrate(measured: DataFrame, stratum: str, good: F.Column, limit: float =
         for rule in RULES:
             for i, cutoff in enumerate(GRID):
                 k = row[f"{rule}_{i}"]
-                if k > share * row["n"] or upper_bound(k, row["n"], level) > share:
+                # The upper bound of k passes the share where k or fewer hits are still likely at it.
+                if k > share * row["n"] or at_most(k, row["n"], share) > level:
                     break
                 cutoffs[row["stratum"], rule] = cutoff
     return cutoffs
@@ -161,10 +173,11 @@ def filter_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", s
     """Measure, calibrate on ``labels`` (1: good) and judge every document.
 
     The counts are written once to the checkpoint folder, so the texts are read
-    a single time.  Labels that repeat for an id count once, as good if any
-    says so.
+    a single time.  Labels that repeat for an id or a text count once, as good if
+    any says so.
     """
-    measured = measure(docs.select(doc_id, stratum, "text")).checkpoint()
+    measured = measure(docs.select(doc_id, stratum, "text", F.xxhash64("text").alias("__copy"))).checkpoint()
     marked = labels.groupBy(doc_id).agg(F.max(quality).alias("__good"))
-    cutoffs = calibrate(measured.join(marked, doc_id), stratum, F.col("__good") == 1)
-    return judge(measured, stratum, cutoffs)
+    texts = measured.join(marked, doc_id).groupBy(stratum, "__copy", *COUNTS).agg(F.max("__good").alias("__good"))
+    cutoffs = calibrate(texts, stratum, F.col("__good") == 1)
+    return judge(measured.drop("__copy"), stratum, cutoffs)

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
 
@@ -14,7 +15,7 @@ from starmart.llm.contamination import align, find_contamination, most
 from starmart.llm.language import identify, train
 from starmart.llm.passages import remove_repeated_passages
 from starmart.llm.private import assign_surrogates, pseudonymize
-from starmart.llm.quality import GRID, calibrate, filter_quality, measure, upper_bound
+from starmart.llm.quality import GRID, at_most, calibrate, filter_quality, measure, upper_bound
 from starmart.llm.secrets import find_secrets, span_text
 from starmart.llm.similarity import near_duplicates
 from starmart.llm.suffixes import remove_repeated_bytes
@@ -146,6 +147,22 @@ def test_cutoffs_need_enough_labels(spark):
     assert calibrate(clean.limit(50), "lang", F.lit(True)) == {}
 
 
+def test_bounds_match_the_sum_of_all_terms():
+    for k, n, p in [(0, 10, 0.1), (3, 40, 0.1), (20, 100, 0.2), (99, 100, 0.995)]:
+        assert at_most(k, n, p) == pytest.approx(sum(math.comb(n, i) * p ** i * (1 - p) ** (n - i) for i in range(k + 1)))
+    assert at_most(900, 10 ** 6, upper_bound(900, 10 ** 6, 0.01)) == pytest.approx(0.01, rel=1e-3)
+
+
+def test_copies_of_a_text_prove_nothing_more(spark):
+    words = " ".join(f"word{i}" for i in range(30))
+    copies = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit(words + " #" * 15).alias("text"))
+    clean = spark.range(3000, 6000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.concat(F.lit(words + " n"), "id").alias("text"))
+    docs = copies.union(clean)
+    judged = filter_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    # All copies are one good text among 3,001, so the cutoff for symbols may reject them.
+    assert judged.where("kept").count() == 3000 and judged.where("kept AND n_symbols > 0").count() == 0
+
+
 def test_language_of_held_out_texts(spark, nothing):
     train_rows = [("the cat and the dog sat on the mat", "en"), ("der hund und die katze sind nicht hier", "de"), (None, "en"), ("x", None)]
     model = train(spark.createDataFrame(train_rows, "text string, lang string"))
@@ -293,6 +310,14 @@ def test_copies_with_many_changed_words_are_found(spark, every):
     assert set(got) == {(i, i) for i in range(20)} | {(20, 0), (21, 0)} and min(got.values()) >= 0.5
 
 
+def test_copies_in_scripts_without_spaces_are_found(spark):
+    item = "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少"
+    texts = [f"前言：今天天气很好{item}然后我们回家", item.replace("风雨", "大雪"), "今天天气很好然后我们回家", "plain words only"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.score for r in find_contamination(docs, spark.createDataFrame([(1, item)], "item_id int, text string")).collect()}
+    assert set(got) == {0, 1} and got[0] == 1 and got[1] == 0.8
+
+
 def test_bound_of_alignment_scores():
     rng = np.random.default_rng(1)
     for _ in range(200):
