@@ -1,8 +1,10 @@
 """Joins of rows that grow out of small files: the size of the files must not make
 Spark send them whole through its driver."""
 
+import datetime as dt
 from contextlib import contextmanager
 
+from starmart.plans.journeys import fastest
 from starmart.plans.matching import match_groups
 
 NAMES = ["".join(chr(97 + (i * k) % 26) for k in range(3, 33)) + str(i) for i in range(300)]
@@ -28,3 +30,13 @@ def test_name_forms_are_not_broadcast(spark, tmp_path):
     with _no_large_broadcast(spark):
         groups = {r.customer_id: r.match_group for r in match_groups(spark.read.parquet(f"{tmp_path}/c")).collect()}
     assert len(groups) == 600 and all(groups[f"a{i}"] == groups[f"b{i}"] for i in range(300))
+
+
+def test_hours_to_wait_are_not_broadcast(spark, tmp_path):
+    day = dt.date(2025, 3, 1)
+    rows = [(str(i), f"A{i}", "HUB", day, "5:0", 60, None) for i in range(20)] + [(str(i), "HUB", f"B{i}", day, "23:0", 30, None) for i in range(2000)]
+    spark.createDataFrame(rows, "flight_id string, origin string, destination string, departure_date date, departure_time string, duration_min int, status string") \
+        .write.parquet(f"{tmp_path}/f")
+    with _no_large_broadcast(spark):
+        got = fastest(spark.read.parquet(f"{tmp_path}/f"))
+        assert got.where("flights = 2").count() == 20 * 2000
