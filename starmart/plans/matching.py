@@ -114,16 +114,18 @@ def load_customer_master(wh: Warehouse, customers: DataFrame, registrations: Dat
 
     A person's id is the smallest of its record ids; name, country and age are the
     first that is not NULL by ascending id.  Bookings are counted per customer
-    before they meet the records, so an agency account is one row.
+    before they meet the records, so an agency account is one row.  The joins hold a row
+    per record, which small files may hide, so none is planned as a broadcast.
     """
     records = customer_records(customers, registrations)
     groups = match_groups(records).select("customer_id", "match_group")
-    persons = records.select("customer_id").join(groups, "customer_id", "left") \
+    persons = records.select("customer_id").join(groups.hint("merge"), "customer_id", "left") \
         .select(F.col("customer_id").alias("record_id"), F.coalesce("match_group", "customer_id").alias("person_id"))
     wh.merge(RECORD_PERSON, persons)
     booked = bookings.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count("*").alias("n"))
-    own = customers.select("customer_id").join(booked, "customer_id")
-    rows = records.join(wh.read(RECORD_PERSON).withColumnRenamed("record_id", "customer_id"), "customer_id").join(own, "customer_id", "left")
+    own = customers.select("customer_id").join(booked.hint("merge"), "customer_id")
+    person = wh.read(RECORD_PERSON).withColumnRenamed("record_id", "customer_id")
+    rows = records.join(person.hint("merge"), "customer_id").join(own.hint("merge"), "customer_id", "left")
 
     def first(column: str) -> Column:
         return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("customer_id"))).alias(column)

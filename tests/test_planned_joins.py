@@ -4,10 +4,11 @@ Spark send them whole through its driver."""
 import datetime as dt
 from contextlib import contextmanager
 
+from starmart.plans.common import fresh_warehouse
 from starmart.plans.journeys import fastest
-from starmart.plans.matching import match_groups
+from starmart.plans.matching import load_customer_master, match_groups
 
-NAMES = ["".join(chr(97 + (i * k) % 26) for k in range(3, 33)) + str(i) for i in range(300)]
+NAMES = [f"{i:03}" * 12 for i in range(300)]
 
 
 @contextmanager
@@ -40,3 +41,15 @@ def test_hours_to_wait_are_not_broadcast(spark, tmp_path):
     with _no_large_broadcast(spark):
         got = fastest(spark.read.parquet(f"{tmp_path}/f"))
         assert got.where("flights = 2").count() == 20 * 2000
+
+
+def test_customer_master_is_not_broadcast(spark, tmp_path):
+    # Made-up customers with long names, each registered by phone once more with a letter too many.
+    columns = "name string, country string, age int"
+    spark.createDataFrame([(f"C{i}", name, "Norland", 30) for i, name in enumerate(NAMES)], f"customer_id string, {columns}").write.parquet(f"{tmp_path}/c")
+    spark.createDataFrame([(i, name + "x", "Norland", 30) for i, name in enumerate(NAMES)], f"registration_id long, {columns}").write.parquet(f"{tmp_path}/r")
+    spark.createDataFrame([(f"C{i % 300}",) for i in range(600)], "customer_id string").write.parquet(f"{tmp_path}/b")
+    with _no_large_broadcast(spark):
+        tables = [spark.read.parquet(f"{tmp_path}/{t}") for t in "crb"]
+        got = load_customer_master(fresh_warehouse(spark, "master"), *tables).collect()
+    assert len(got) == 300 and {(r.records, r.bookings) for r in got} == {(2, 2)}
