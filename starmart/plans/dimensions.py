@@ -10,6 +10,7 @@ dimension column are reported, never truncated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,19 +49,19 @@ def calendar(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
         (weekday_mon0(d) >= 5).cast("byte").alias("is_weekend"))
 
 
-def flight_members(flights: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Routes with their smallest flight_id, cabins and statuses, found in one pass over the flights.
+# The columns of flights that each dimension of few members is made of.
+MEMBER_COLUMNS = {"dim_route": ["origin", "destination"], "dim_cabin": ["cabin"], "dim_status": ["status"]}
 
-    The distinct values are few next to the flights; they are written once and
-    read by every step that needs them.
+
+def flight_members(flights: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The distinct routes, cabins and statuses that ``tables`` need, found in one pass
+    over the flights, with the smallest flight_id of each combination.
+
+    They are few next to the flights; they are written once and read by every step
+    that needs them.  The smallest text is found by sorting, so each flight is one row there.
     """
-    sets = [["origin", "destination"], ["cabin"], ["status"]]
-    columns = [F.col(c) for s in sets for c in s]
-    found = flights.groupingSets([[F.col(c) for c in s] for s in sets], *columns) \
-        .agg(F.min("flight_id").alias("flight_id"), F.grouping_id().alias("_set")).checkpoint()
-    # The grouping id has a bit for each column left out, the first column highest.
-    return (found.where("_set = 3").select("origin", "destination", "flight_id"), found.where("_set = 13").select("cabin"),
-            found.where("_set = 14").select("status"))
+    columns = [c for table, names in MEMBER_COLUMNS.items() if table in tables for c in names]
+    return flights.groupBy(*columns).agg(F.min("flight_id").alias("flight_id")).checkpoint()
 
 
 def route_candidates(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,10 +161,10 @@ def load_dimensions(wh: Warehouse, flights: DataFrame, customers: DataFrame | No
     spark = wh.spark
     results: list[DimensionResult] = []
     checkpoint_dir(spark)
-    routes, cabins, statuses = flight_members(flights) if {"dim_route", "dim_cabin", "dim_status"} & set(tables) else (flights,) * 3
+    members = flight_members(flights, tables) if set(MEMBER_COLUMNS) & set(tables) else flights
     # The limits of both label tables are checked here, before anything is written.
-    labels = {spec.name: new_labels(wh.read(spec), values, label, f"{label}_key")
-              for spec, label, values in ((specs.DIM_CABIN, "cabin", cabins), (specs.DIM_STATUS, "status", statuses)) if spec.name in tables}
+    labels = {spec.name: new_labels(wh.read(spec), members, label, f"{label}_key")
+              for spec, label in ((specs.DIM_CABIN, "cabin"), (specs.DIM_STATUS, "status")) if spec.name in tables}
     for spec in (specs.DIM_DATE, specs.DIM_ROUTE, specs.DIM_CABIN, specs.DIM_STATUS,
                  specs.DIM_CUSTOMER, specs.DIM_FLIGHT):
         if spec.name in tables:
@@ -184,7 +185,7 @@ def load_dimensions(wh: Warehouse, flights: DataFrame, customers: DataFrame | No
         commit(specs.DIM_DATE, wh.read(specs.DIM_DATE), calendar(spark, *calendar_range), replace=True)
     if "dim_route" in tables:
         stored = wh.read(specs.DIM_ROUTE)
-        rows, _ = new_routes(stored, routes)
+        rows, _ = new_routes(stored, members)
         wh.write("dim_route_rejects", route_candidates(flights)[1])
         commit(specs.DIM_ROUTE, stored, rows)
     if "dim_cabin" in tables:
