@@ -55,13 +55,16 @@ MEMBER_COLUMNS = {"dim_route": ["origin", "destination"], "dim_cabin": ["cabin"]
 
 def flight_members(flights: DataFrame, tables: Sequence[str]) -> DataFrame:
     """The distinct routes, cabins and statuses that ``tables`` need, found in one pass
-    over the flights, with the smallest flight_id of each combination.
+    over the flights; with routes, the smallest flight_id of each combination.
 
     They are few next to the flights; they are written once and read by every step
-    that needs them.  The smallest text is found by sorting, so each flight is one row there.
+    that needs them.  The smallest text is found by sorting, so each flight is one row
+    there, and labels alone are not sorted.
     """
     columns = [c for table, names in MEMBER_COLUMNS.items() if table in tables for c in names]
-    return flights.groupBy(*columns).agg(F.min("flight_id").alias("flight_id")).checkpoint()
+    if "dim_route" in tables:
+        return flights.groupBy(*columns).agg(F.min("flight_id").alias("flight_id")).checkpoint()
+    return flights.select(*columns).distinct().checkpoint()
 
 
 def route_candidates(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
