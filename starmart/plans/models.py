@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import label_norm
 from starmart.operators.lookups import sized_broadcast
 from starmart.plans.common import is_cancelled, non_null
+from starmart.session import checkpoint_dir
 from starmart.sources.tables import Sources
 
 FEATURES_CATEGORICAL = ("month", "weekday", "cabin_norm")
@@ -115,8 +116,10 @@ def customer_segments_kmeans(customers: DataFrame, bookings: DataFrame, flights:
                              k: int = 6, seed: int = 7) -> DataFrame:
     """(customer_id, segment, distance): k-means segments over booking
     behaviour, age, country and tier (one-hot), trained and applied with
-    Spark ML, so the work is spread over the cluster."""
-    feats = customer_features(customers, bookings, flights)
+    Spark ML, so the work is spread over the cluster.  Every stage reads the
+    features again, so they are written once."""
+    checkpoint_dir(customers.sparkSession)
+    feats = customer_features(customers, bookings, flights).checkpoint()
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep")
               for c in ("country", "tier")]
     stages.append(OneHotEncoder(inputCols=["country_i", "tier_i"], outputCols=["country_v", "tier_v"],

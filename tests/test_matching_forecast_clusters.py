@@ -45,3 +45,7 @@ def test_clusters_assign_every_customer(spark, sf_dir):
     assert c.count() == n
     assert c.select("customer_id").distinct().count() == n
     assert c.select("segment").distinct().count() == 6
+
+
+def test_clusters_read_the_sources_once(spark, sf_dir):
+    assert md.customer_clusters(spark, sf_dir).inputFiles() == []
