@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import label_norm
-from starmart.operators.lookups import sized_broadcast
 from starmart.operators.quality import check_foreign_key, check_not_null, out_of_short, too_long
 from starmart.plans.sql import norm as sql_norm
 from starmart.sources.tables import Sources
@@ -33,19 +32,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def repeated_keys(table_name: str, df: DataFrame, key: str) -> DataFrame:
     """Key values in more than one row, with how many rows and distinct rows.
 
-    Repeated keys are found from the key column alone; only their rows are
-    then grouped by every column (NULLs equal) to count distinct versions, so
-    the full table is never shuffled with all its columns.  Both steps are
-    aggregations with map-side combine.
+    Two hashes of 64 bits stand for a row's values, with those that are NULL told
+    apart, so no table is shuffled with all its columns or joined with itself.  Both
+    steps are aggregations with map-side combine.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1) \
-        .select(key)
-    candidates = keyed.join(sized_broadcast(repeated), key, "left_semi")
-    rows = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    g = rows.groupBy(key).agg(F.sum("_n").alias("occurrences"),
-                              F.count(F.lit(1)).alias("distinct_rows")) \
-        .where(F.col("occurrences") > 1)
+    values = [*df.columns, *(F.col(c).isNull() for c in df.columns)]
+    rows = df.where(F.col(key).isNotNull()) \
+        .groupBy(key, F.xxhash64(*values).alias("_h1"), F.xxhash64(*reversed(values)).alias("_h2")).agg(F.count("*").alias("_n"))
+    g = rows.groupBy(key).agg(F.sum("_n").alias("occurrences"), F.count("*").alias("distinct_rows")).where("occurrences > 1")
     return g.select(F.lit(table_name).alias("table_name"),
                     F.col(key).cast("string").alias("key_value"),
                     F.col("occurrences").cast("long"), F.col("distinct_rows").cast("long"))
