@@ -12,7 +12,7 @@ positions into global ranks.  Only the range shuffle moves data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,19 +26,24 @@ SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 
 def assign_dense_keys(df: DataFrame, order: Sequence[str | Column], key_col: str,
-                      start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
+                      start: int | Column = 0, num_partitions: int | None = None,
+                      reduce: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``key_col`` = start + 1, start + 2, ... in ascending ``order``.
 
-    ``order`` must be unique per row for the numbering to be reproducible.
+    ``order`` must be unique per row for the numbering to be reproducible.  Where
+    it is not, ``reduce`` makes one row of those with equal ``order``: a grouping by
+    those columns, which keeps them.  It runs where the rows already lie together by
+    range, so they are shuffled once and not for the grouping too.
     ``start`` is the largest key already handed out (0 for a new table).
     When Catalyst's size estimate proves the input small, a single ordered
     window numbers it; otherwise the distributed range path runs.
     """
     spark = df.sparkSession
     base = start if isinstance(start, Column) else F.lit(int(start))
+    reduce = reduce or (lambda rows: rows)
     if num_partitions is None and estimated_bytes(df) <= SMALL_INPUT_BYTES:
         ordered = [F.col(c) if isinstance(c, str) else c for c in order]
-        return df.withColumn(key_col, (base.cast("long") + F.row_number().over(
+        return reduce(df).withColumn(key_col, (base.cast("long") + F.row_number().over(
             Window.orderBy(*ordered))).cast("long"))
     checkpoint_dir(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -46,7 +51,7 @@ def assign_dense_keys(df: DataFrame, order: Sequence[str | Column], key_col: str
     # shuffle settings and AQE may merge adjacent ranges, which keeps order.
     ranged = (df.repartitionByRange(num_partitions, *cols) if num_partitions
               else df.repartitionByRange(*cols))
-    ranged = ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
+    ranged = reduce(ranged).sortWithinPartitions(*cols).checkpoint(eager=True)
     with_pos = ranged.withColumn("_mid", F.monotonically_increasing_id())
     with_pos = with_pos.withColumn("_pid", F.shiftright("_mid", 33)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))

@@ -32,16 +32,30 @@ def normalized_dimension(dim: DataFrame, label: str, key: str, norm) -> DataFram
         .groupBy(norm(F.col(label)).alias("_norm")).agg(F.max(key).alias(key))
 
 
-def lookup_skewed(rows: DataFrame, dim: DataFrame, key: str, values: Sequence[str], row_id: str, hot_share: float = 0.001) -> DataFrame:
+def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
+    """The values of ``key`` that over ``share`` of the rows have.
+
+    Rows are first counted by a hash of their key, so that a bounded number of counts
+    passes the shuffle; keys are counted only where a hash has rows enough.
+    """
+    enough = F.col("_n") > share * rows.agg(F.count("*")).scalar()
+    hashed = rows.where(F.col(key).isNotNull()).select(key, F.pmod(F.hash(key), F.lit(int(16 / share))).alias("_hash"))
+    crowded = hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where(enough).select("_hash")
+    return hashed.join(F.broadcast(crowded), "_hash", "left_semi").groupBy(key).agg(F.count("*").alias("_n")).where(enough).select(key)
+
+
+def lookup_skewed(rows: DataFrame, dim: DataFrame, key: str, values: Sequence[str], row_id: str, hot_share: float = 0.001,
+                  counted: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``values`` of the member of equal ``key``, NULL without one.
 
     For dimensions too large to broadcast.  Keys with over ``hot_share`` of the rows
     number 1 / hot_share at most, so their members are broadcast.  Their rows, and
     those without a key, then pass the shuffle under keys of their own, spread by
     ``row_id``.  ``dim`` holds each key once; ``row_id`` is a column of ``rows``.
+    Frequent keys are counted in ``counted``: give the table that ``rows`` come from
+    if they are the result of joins, which would run again for the counts.
     """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
-    hot = counts.where(F.col("_n") > hot_share * rows.agg(F.count("*")).scalar()).select(key)
+    hot = frequent_keys(rows if counted is None else counted, key, hot_share)
     members = dim.join(F.broadcast(hot), key, "left_semi").select(key, F.struct(*values).alias("_hot"))
     marked = rows.join(F.broadcast(members), key, "left")
     settled = F.col("_hot").isNotNull() | F.col(key).isNull()

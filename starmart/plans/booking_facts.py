@@ -27,16 +27,20 @@ REJECTS = {"no_customer": "customer_key", "no_flight": "flight_key", "no_cabin":
 
 
 def resolve_bookings(bookings: DataFrame, dim_customer: DataFrame, dim_flight: DataFrame, dim_cabin: DataFrame) -> DataFrame:
-    """Every booking with the keys found for it; a key is NULL if its lookup fails."""
+    """Every booking with the keys found for it; a key is NULL if its lookup fails.
+
+    Labels become keys and flags first, so that the lookups shuffle short rows.
+    """
     cabins = F.broadcast(normalized_dimension(dim_cabin, "cabin", "cabin_key", label_norm))  # 127 members at most
-    found = lookup_skewed(bookings, dim_customer, "customer_id", ["customer_key"], "booking_id")
-    found = lookup_skewed(found, dim_flight, "flight_id", ["flight_key"], "booking_id")
 
     def flag(status: str) -> Column:
         return has_status("status", status).cast("byte")
 
-    return found.withColumn("_norm", label_norm("cabin")).join(cabins, "_norm", "left").select(
-        "booking_id", "customer_key", "flight_key", "cabin_key", "booked_on", flag("EMITIDA").alias("is_issued"), flag("ANULADA").alias("is_voided"))
+    found = bookings.withColumn("_norm", label_norm("cabin")).join(cabins, "_norm", "left").select(
+        "booking_id", "customer_id", "flight_id", "cabin_key", "booked_on", flag("EMITIDA").alias("is_issued"), flag("ANULADA").alias("is_voided"))
+    found = lookup_skewed(found, dim_customer, "customer_id", ["customer_key"], "booking_id", counted=bookings)
+    found = lookup_skewed(found, dim_flight, "flight_id", ["flight_key"], "booking_id", counted=bookings)
+    return found.select(*FACT_BOOKING.columns)
 
 
 def load_booking_fact(wh: Warehouse, bookings: DataFrame) -> dict[str, int]:

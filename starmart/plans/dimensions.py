@@ -124,12 +124,15 @@ def new_entities(stored: DataFrame, source: DataFrame, id_col: str, key_col: str
     src = non_null(source, id_col).select(id_col, *attrs)
     ok = _fits(limits)
     rejected = src.where(~ok)
-    # One row per natural key: the smallest by its attributes, so a repeated id
-    # never doubles a member.
-    candidates = src.where(ok).groupBy(id_col).agg(F.min(F.struct(*attrs)).alias("_a")) \
-        .select(id_col, *[F.col(f"_a.{a}").alias(a) for a in attrs])
-    fresh = candidates.join(stored.select(id_col), id_col, "left_anti")
-    keyed = assign_dense_keys(fresh, [id_col], key_col, max_key(stored, key_col))
+
+    def members(rows: DataFrame) -> DataFrame:
+        """One row per natural key: the smallest by its attributes, so a repeated id
+        never doubles a member."""
+        return rows.groupBy(id_col).agg(F.min(F.struct(*attrs)).alias("_a")) \
+            .select(id_col, *[F.col(f"_a.{a}").alias(a) for a in attrs])
+
+    fresh = src.where(ok).join(stored.select(id_col), id_col, "left_anti")
+    keyed = assign_dense_keys(fresh, [id_col], key_col, max_key(stored, key_col), reduce=members)
     return keyed.select(key_col, id_col, *attrs), rejected
 
 

@@ -73,6 +73,14 @@ def test_booking_fact_and_its_rejects(spark, odd):
     assert bf.load_booking_fact(wh, s.bookings.limit(0))["bookings_loaded"] == 0
 
 
+def test_counting_frequent_keys_repeats_no_lookup(spark, odd):
+    s, wh = Sources(spark, odd), fresh_warehouse(spark, "booking-plan")
+    load_dimensions(wh, s.flights, s.customers, tables=("dim_customer", "dim_flight", "dim_cabin"))
+    resolved = bf.resolve_bookings(s.bookings, wh.read(specs.DIM_CUSTOMER), wh.read(specs.DIM_FLIGHT), wh.read(specs.DIM_CABIN))
+    # Cabins, and for customers and flights each the frequent members and the others.
+    assert resolved._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 5
+
+
 def test_lookup_and_reference_check_with_hot_and_missing_keys(spark):
     keys = ["hot"] * 500 + [None] * 200 + [f"k{i % 40}" for i in range(300)] + ["missing"] * 100
     rows = spark.createDataFrame([(f"r{i}", k, i) for i, k in enumerate(keys)], "id string, k string, v int")

@@ -272,6 +272,18 @@ def test_dense_keys_small_and_distributed_paths_agree(spark, monkeypatch):
     assert small == big
 
 
+def test_repeated_ids_are_one_member_on_both_paths(spark, monkeypatch):
+    from starmart.operators import keys as k
+    rows = spark.createDataFrame([(f"C{i % 50:02d}", f"name {i}", None, "Oro") for i in range(200)],
+                                 "customer_id string, name string, country string, tier string").repartition(5)
+    stored = spark.createDataFrame([(7, "C03", "kept", None, None)], specs.DIM_CUSTOMER.schema)
+    expected = {(8 + n, f"C{i:02d}", min(f"name {j}" for j in range(i, 200, 50)), None, "Oro")
+                for n, i in enumerate(i for i in range(50) if i != 3)}
+    for limit in (k.SMALL_INPUT_BYTES, -1):
+        monkeypatch.setattr(k, "SMALL_INPUT_BYTES", limit)
+        assert {tuple(r) for r in dm.new_customers(stored, rows)[0].collect()} == expected
+
+
 def test_appends_stack_and_compact(spark, monkeypatch):
     from starmart.sources import warehouse as w
     monkeypatch.setattr(w, "MAX_DELTAS", 2)
