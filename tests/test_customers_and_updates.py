@@ -125,3 +125,13 @@ def test_update_lists_exactly_what_changed(spark, odd):
     assert mart.count() == fact.count() == mart.select("flight_id").distinct().count()
     assert mart.where(F.col("route_occupancy_pct").isNull()).count() == wh.read(specs.ROUTE_STATS).where("occupancy_pct IS NULL") \
         .join(mart.select(F.concat_ws("-", "origin", "destination").alias("route")), "route").count()
+
+
+def test_later_flights_are_computed_once(spark, odd, monkeypatch):
+    given = []
+    monkeypatch.setattr(rf, "refresh", lambda wh, sources: None)
+    monkeypatch.setattr(rf, "update", lambda wh, sources: given.append(sources.flights))
+    rf.warehouse_update(spark, odd)
+    s = Sources(spark, odd)
+    assert "Join" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(map(tuple, given[0].collect())) == Counter(map(tuple, next_flight_state(s.flights, s.flight_updates).collect()))
